@@ -7,7 +7,8 @@
 * ``FlagEncoder``      - seven 0/1 flags for the bands, first level dropped;
 * ``RobustScaler``     - fits median and interquartile range on training rows only,
   then scales every row by ``(x - median) / iqr`` (an iqr of 0 counts as 1);
-* ``PopulationStandardScaler`` - train mean and population deviation (0 counts as 1).
+* ``PopulationStandardScaler`` - train mean and population deviation over finite
+  values (0 counts as 1).
 
 Fitting runs distributed aggregates (see ``functions.quantiles``); only the
 fitted statistics are kept in the stage's params.
@@ -22,6 +23,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surplus_spark.functions.numeric import is_finite
 from surplus_spark.functions.quantiles import approx_quantiles, exact_quantiles
 from surplus_spark.operators import features as feat
 from surplus_spark.operators.allocation import STRATEGY_COLUMNS
@@ -161,6 +163,7 @@ class PopulationStandardScaler(Estimator, _ScalerParams, DefaultParamsReadable,
         aggs = []
         for i, c in enumerate(cols):
             v = F.col(c).cast("double")
+            v = F.when(is_finite(v), v)
             aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
         r = rows.agg(*aggs).collect()[0]
         means = [float("nan") if r[f"m{i}"] is None else r[f"m{i}"] for i in range(len(cols))]
