@@ -38,3 +38,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path a file stream source can watch for a table.
+
+    File stream sources watch a folder or a glob pattern; a table stored as a
+    single file (or a folder of files) is matched by a one-character class.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
