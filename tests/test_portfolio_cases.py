@@ -125,3 +125,36 @@ def test_surplus_allocation_sums(spark):
     for r in out:
         m = CASES[[n for n, i in IDS.items() if i == r.household_id][0]][6]
         assert r.to_investing + r.to_debt == pytest.approx(m, abs=1e-9)
+
+
+SQL_JOBS = [
+    ("debt_ledger_merge", "DEBT_LEDGER_MERGE_SQL", ["debt_id"]),
+    ("debt_rollup", "DEBT_ROLLUP_SQL", ["household_id"]),
+    ("scenario_features", "SCENARIO_FEATURES_SQL", ["household_id"]),
+    ("policy_threshold", "POLICY_THRESHOLD_SQL", ["household_id"]),
+    ("policy_margin", "POLICY_MARGIN_SQL", ["household_id"]),
+    ("policy_spread", "POLICY_SPREAD_SQL", ["household_id"]),
+    ("surplus_allocation", "SURPLUS_ALLOCATION_SQL", ["household_id"]),
+    ("payment_waterfall", "PAYMENT_WATERFALL_SQL", ["debt_id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", SQL_JOBS, ids=[s[0] for s in SQL_JOBS])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_portfolio_jobs_match_sql(spark, request, which, name, sql, key):
+    from surplus_spark.plans import portfolio_jobs
+    from tests.helpers import assert_matches_sql
+    root = request.getfixturevalue(which)
+    job = getattr(portfolio_jobs, name)
+    assert_matches_sql(job(spark, root), root, getattr(portfolio_jobs, sql), key, rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("name,sql,key", [
+    ("net_worth_schedule", "NET_WORTH_SCHEDULE_SQL", ["household_id", "year_offset"]),
+    ("optimal_split", "OPTIMAL_SPLIT_SQL", ["household_id"]),
+], ids=["net_worth_schedule", "optimal_split"])
+def test_projection_matches_recursive_sql(spark, sf001, name, sql, key):
+    from surplus_spark.plans import portfolio_jobs
+    from tests.helpers import assert_matches_sql
+    job = getattr(portfolio_jobs, name)
+    assert_matches_sql(job(spark, sf001), sf001, getattr(portfolio_jobs, sql), key, rtol=1e-9, atol=1e-6)
