@@ -10,9 +10,11 @@ quantiles here are computed in three distributed passes instead:
 2. one aggregate counts, per column and target, the values below the bracket
    and inside it, checking that the target ranks lie inside (a bracket that
    fails the check is widened to the whole range and re-counted);
-3. only the values inside the brackets (about ``6 n / accuracy`` per target)
-   are ranked with a window partitioned by (column, target), and the two
-   order statistics around each target rank are read off.
+3. the values inside the brackets are counted per (target, value) with a
+   partial aggregate, so equal values collapse to one row however common they
+   are; a running sum of the counts, in a window per target over at most about
+   ``6 n / accuracy`` distinct values, gives each value's rank range, and the
+   two order statistics around each target rank are read off.
 
 Only per-column statistics reach the driver.  Quantiles interpolate linearly
 between order statistics at position ``p * (n - 1)``, NaN and null skipped.
@@ -108,14 +110,24 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         members.append(F.when(_valid(c) & (c >= F.lit(lo_v)) & (c <= F.lit(hi_v)),
                               F.struct(F.lit(k).alias("t"), c.alias("v"))))
     inside = df.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.t", "m.v")
-    wanted = []
+    # Equal values collapse to one (target, value, count) row on the map side, so a
+    # value shared by a large part of the column costs one row, not a hot window.
+    tallies = inside.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = tallies.withColumn("cum", F.sum("c").over(
+        Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wanted = set()
     for k, t in enumerate(targets):
-        wanted += [(k, t[4] - below[k] + 1), (k, t[5] - below[k] + 1)]
-    ranked = inside.withColumn("rn", F.row_number().over(Window.partitionBy("t").orderBy("v")))
+        wanted |= {(k, t[4] - below[k] + 1), (k, t[5] - below[k] + 1)}
+    # The value of rank r is the one whose cumulative count first reaches r.
     keep = F.lit(False)
-    for k, rn in set(wanted):
-        keep = keep | ((F.col("t") == k) & (F.col("rn") == rn))
-    picked = {(r.t, r.rn): r.v for r in ranked.filter(keep).collect()}
+    for k, rn in wanted:
+        keep = keep | ((F.col("t") == k) & (F.col("cum") - F.col("c") < rn) & (F.col("cum") >= rn))
+    hits = upto.filter(keep).select("t", "v", "c", "cum").collect()
+    picked = {}
+    for r in hits:
+        for k, rn in wanted:
+            if r.t == k and r.cum - r.c < rn <= r.cum:
+                picked[(k, rn)] = r.v
 
     for k, (i, j, _lo, _hi, lo_rank, hi_rank) in enumerate(targets):
         n = out[columns[i]]["count"]

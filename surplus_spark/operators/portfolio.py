@@ -129,9 +129,22 @@ def net_worth_schedule(book: DataFrame, s: float = 0.5, start_year: int = 2026)
     )
 
 
+def spread(book: DataFrame, partitions: int | None) -> DataFrame:
+    """Spreads the book over ``partitions`` tasks for the CPU-bound folds.
+
+    The key is a hash of the household id, not the id itself: the join that
+    builds the book already partitions by household, so adaptive execution
+    would drop a repartition on the same key and, after turning that join into
+    a broadcast, read the rows in as few tasks as there were input files.
+    Adaptive coalescing leaves an explicit partition count alone, which matters
+    because the work here is CPU, not bytes.
+    """
+    return book.repartition(partitions, F.xxhash64("household_id")) if partitions else book
+
+
 def with_grid_worths(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
     """Adds ``_grid`` (candidate shares) and ``_worths`` (final net worth per candidate)."""
-    b = book.repartition(partitions, "household_id") if partitions else book
+    b = spread(book, partitions)
     b = _sorted(b)
     return b.withColumn("_grid", P.split_grid(n_grid)).withColumn(
         "_worths", F.transform(F.col("_grid"), lambda s: _worth(s)))
@@ -279,7 +292,7 @@ def rate_sensitivity(book: DataFrame, shocks=DEFAULT_SHOCKS, n_grid: int = 101,
     change against the unshocked best.  The zero shock is always computed."""
     shocks = [float(x) for x in shocks]
     all_shocks = sorted(set(shocks) | {0.0})
-    b = book.repartition(partitions, "household_id") if partitions else book
+    b = spread(book, partitions)
     grid = P.split_grid(n_grid)
     b = b.withColumn("_grid", grid)
     outs = {}
