@@ -144,10 +144,8 @@ def spread(book: DataFrame, partitions: int | None) -> DataFrame:
 
 def with_grid_worths(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
     """Adds ``_grid`` (candidate shares) and ``_worths`` (final net worth per candidate)."""
-    b = spread(book, partitions)
-    b = _sorted(b)
-    return b.withColumn("_grid", P.split_grid(n_grid)).withColumn(
-        "_worths", F.transform(F.col("_grid"), lambda s: _worth(s)))
+    b = _sorted(spread(book, partitions)).drop("_sorted")
+    return P.add_grid_worths(b, n_grid).withColumn("_grid", P.split_grid(n_grid))
 
 
 def split_sweep(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
@@ -280,12 +278,6 @@ def _shift_rates(shock: float):
     return shift
 
 
-def _worth_with(bal: str, aprs: str):
-    def worth(s):
-        return _worth(s, bal, aprs)
-    return worth
-
-
 def rate_sensitivity(book: DataFrame, shocks=DEFAULT_SHOCKS, n_grid: int = 101,
                      partitions: int | None = None) -> DataFrame:
     """Best split and worth when every debt rate shifts by each shock, with the
@@ -299,8 +291,8 @@ def rate_sensitivity(book: DataFrame, shocks=DEFAULT_SHOCKS, n_grid: int = 101,
     for i, shock in enumerate(all_shocks):
         shifted = F.transform(F.col("debts"), _shift_rates(shock))
         b = b.withColumn(f"_sd{i}", P.avalanche_order(shifted)).withColumns({
-            f"_b{i}": P.balances_of(F.col(f"_sd{i}")), f"_a{i}": P.aprs_of(F.col(f"_sd{i}"))})
-        b = b.withColumn(f"_w{i}", F.transform(F.col("_grid"), _worth_with(f"_b{i}", f"_a{i}")))
+            f"_b{i}": P.balances_of(F.col(f"_sd{i}")), f"_a{i}": P.aprs_of(F.col(f"_sd{i}"))}).drop(f"_sd{i}")
+        b = P.add_grid_worths(b, n_grid, out=f"_w{i}", bal=f"_b{i}", aprs=f"_a{i}")
         b = b.withColumn(f"_best{i}", P.argmax_first(F.col(f"_w{i}")))
         outs[shock] = i
     zero = outs[0.0]

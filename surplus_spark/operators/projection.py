@@ -5,7 +5,8 @@ a fold: ``aggregate`` over ``sequence(1, horizon)`` carrying equity, property
 and the balance array, and inside each year a second ``aggregate`` over the
 balances carrying the remaining payment budget (the avalanche waterfall).
 Everything stays a Column expression on one household row: no join per year,
-no shuffle, no Python worker.
+no shuffle.  The grid search, which runs the fold a hundred times per
+household, has a NumPy twin evaluated in Arrow batches (end of the module).
 
 Order of operations (kept exactly, so results are reproducible to the last bit):
 
@@ -25,8 +26,10 @@ tie-break key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 DOUBLE_ARRAY = "array<double>"
 
@@ -169,3 +172,101 @@ def argmax_first(values: Column) -> Column:
 
     rest = F.when(F.size(values) > 1, F.sequence(F.lit(1), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
     return F.aggregate(rest, first, better)
+
+
+# ---- the grid search, evaluated in Arrow batches ----
+#
+# A grid search runs the fold above once per candidate share: 101 folds over
+# up to 60 years and every debt, per household.  Spark evaluates
+# higher-order functions row by row without generated code, so the search is
+# evaluated here with NumPy instead, for a whole Arrow batch of households and
+# every share at once.  The operations and their order are those of
+# ``final_net_worth``, with Spark's ordering of NaN (above every number), so
+# the results are the same to the last bit.  Spark still partitions the book;
+# each task works through its own batches.
+
+
+def _np_positive(x: np.ndarray) -> np.ndarray:
+    """``x > 0`` as Spark compares doubles: NaN counts as larger than 0."""
+    return (x > 0.0) | np.isnan(x)
+
+
+def _np_positive_total(bals: list[np.ndarray], shape) -> np.ndarray:
+    tot = np.zeros(shape)
+    for b in bals:
+        tot = tot + np.maximum(b, 0.0)
+    return tot
+
+
+def np_final_worths(bal: np.ndarray, aprs: np.ndarray, equity: np.ndarray, prop: np.ndarray,
+                    equity_rate: np.ndarray, property_rate: np.ndarray, horizon: np.ndarray,
+                    monthly_extra: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Final net worth for ``b`` households with ``n`` debts each at ``g`` shares.
+
+    ``bal`` and ``aprs`` are ``(b, n)`` in avalanche order, the scalars ``(b,)``
+    and ``shares`` ``(b, g)``; returns ``(b, g)``.
+    """
+    s = np.maximum(0.0, np.fmin(1.0, shares))
+    m = monthly_extra[:, None]
+    to_inv = (m * s) * 12.0
+    to_debt = (m * (1.0 - s)) * 12.0
+    grow_e = (1.0 + equity_rate)[:, None]
+    grow_p = (1.0 + property_rate)[:, None]
+    shape = s.shape
+    eq = np.broadcast_to(equity[:, None], shape).copy()
+    pr = np.broadcast_to(prop[:, None], shape).copy()
+    n = bal.shape[1]
+    bals = [np.broadcast_to(bal[:, j:j + 1], shape).copy() for j in range(n)]
+    grow_d = [(1.0 + np.maximum(aprs[:, j], -1.0))[:, None] for j in range(n)]
+    last = int(horizon.max()) if len(horizon) else 0
+    for y in range(1, last + 1):
+        on = (horizon >= y)[:, None]
+        eq = np.where(on, (eq + to_inv) * grow_e, eq)
+        pr = np.where(on, pr * grow_p, pr)
+        if not n:
+            continue
+        owing = on & _np_positive(_np_positive_total(bals, shape))
+        rem = to_debt
+        for j in range(n):
+            b = bals[j]
+            g = np.where(_np_positive(b), b * grow_d[j], b)
+            pays = _np_positive(rem) & _np_positive(g)
+            p = np.fmin(g, rem)
+            bals[j] = np.where(owing, np.where(pays, g - p, g), b)
+            rem = np.where(pays, rem - p, rem)
+    return (np.maximum(eq, 0.0) + np.maximum(pr, 0.0)) - _np_positive_total(bals, shape)
+
+
+def add_grid_worths(df: DataFrame, n_grid: int, out: str = "_worths", bal: str = "_bal",
+                    aprs: str = "_aprs") -> DataFrame:
+    """Adds ``out``: the final net worth at each share of ``split_grid(n_grid)``.
+
+    ``df`` carries the book's scalar columns and the balances and rates in
+    avalanche order (``bal``, ``aprs``).  Every other column passes through.
+    """
+    step = 1.0 / (n_grid - 1) if n_grid > 1 else 0.0
+    grid = np.arange(n_grid, dtype=np.int64).astype(np.float64) * step
+    scalars = ["equity_value", "property_value", "equity_return_rate", "property_growth_rate",
+               "horizon_years", "monthly_extra"]
+    schema = StructType(list(df.schema.fields) + [StructField(out, ArrayType(DoubleType()))])
+
+    def run(batches):
+        for pdf in batches:
+            worths = np.empty((len(pdf), n_grid))
+            sizes = pdf[bal].map(len).to_numpy()
+            for n in np.unique(sizes):
+                rows = np.flatnonzero(sizes == n)
+                part = pdf.iloc[rows]
+                b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
+                a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)
+                v = {c: part[c].to_numpy(dtype=np.float64) for c in scalars}
+                worths[rows] = np_final_worths(
+                    b, a, v["equity_value"], v["property_value"], v["equity_return_rate"],
+                    v["property_growth_rate"], v["horizon_years"].astype(np.int64), v["monthly_extra"],
+                    np.broadcast_to(grid, (len(rows), n_grid)))
+            pdf[out] = list(worths)
+            yield pdf
+
+    # Arrow turns a NaN coming back from pandas into null; the kernel never yields null.
+    return df.mapInPandas(run, schema).withColumn(
+        out, F.transform(F.col(out), lambda w: F.coalesce(w, F.lit(float("nan")))))

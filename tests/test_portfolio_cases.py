@@ -158,3 +158,48 @@ def test_projection_matches_recursive_sql(spark, sf001, name, sql, key):
     from tests.helpers import assert_matches_sql
     job = getattr(portfolio_jobs, name)
     assert_matches_sql(job(spark, sf001), sf001, getattr(portfolio_jobs, sql), key, rtol=1e-9, atol=1e-6)
+
+
+def _fold_worths(book, n_grid):
+    """Grid worths from the Spark fold, one ``final_net_worth`` per share."""
+    from surplus_spark.operators import projection as P
+    b = portfolio._sorted(book)
+    return b.select("household_id", F.transform(P.split_grid(n_grid), lambda s: portfolio._worth(s)).alias("w"))
+
+
+def _same(a, b):
+    return len(a) == len(b) and all(x == y or (x != x and y != y) for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("n_grid", [101, 7])
+def test_batch_grid_equals_fold_on_edge_rows(spark, n_grid):
+    nan = float("nan")
+    # Made-up households for the edge cases: NaN rates and amounts, a zero horizon,
+    # negative balances, equal rates, a long debt list, no debts.
+    rows = [
+        (1, [(1, 1000.0, 0.1), (2, 500.0, 0.1), (3, -20.0, 0.3)], 0.0, 0.0, 0.08, 0.02, 5, 300.0),
+        (2, [(1, 1000.0, nan)], 10.0, 0.0, 0.05, 0.0, 3, 100.0),
+        (3, [(1, nan, 0.2)], 0.0, 0.0, 0.05, 0.0, 3, 100.0),
+        (4, [], 1000.0, 5.0, nan, 0.01, 4, 50.0),
+        (5, [(1, 100.0, 0.05)], 0.0, 0.0, 0.05, 0.0, 0, 100.0),
+        (6, [(j, 100.0 * j, 0.01 * (j % 7)) for j in range(40)], 0.0, 0.0, 0.06, 0.02, 30, 900.0),
+        (7, [(1, 1e6, -2.0)], -50.0, -10.0, -0.5, -0.5, 60, 0.0),
+    ]
+    book = spark.createDataFrame(rows, BOOK_DDL)
+    want = {r.household_id: r.w for r in _fold_worths(book, n_grid).collect()}
+    got = {r.household_id: r._worths for r in portfolio.with_grid_worths(book, n_grid, 3).collect()}
+    assert want.keys() == got.keys()
+    for k in want:
+        assert _same(want[k], got[k]), k
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_batch_grid_equals_fold_on_books(spark, data_dir, which):
+    import os
+    from surplus_spark.plans.portfolio_jobs import load_book
+    book = load_book(spark, os.path.join(data_dir, which)).checkpoint()
+    want = _fold_worths(book, 101).withColumnRenamed("w", "want")
+    got = portfolio.with_grid_worths(book, 101, 8).select("household_id", "_worths")
+    pairs = want.join(got, "household_id", "full").collect()
+    assert pairs and all(r.want is not None and r._worths is not None for r in pairs)
+    assert all(_same(r.want, r._worths) for r in pairs)
