@@ -9,14 +9,16 @@ quantiles here are computed in three distributed passes instead:
    rank error is at most ``n / accuracy``) - a bracket around the exact value;
 2. one aggregate counts, per column and target, the values below the bracket
    and inside it, checking that the target ranks lie inside (a bracket that
-   fails the check is widened to the whole range and re-counted);
+   fails the check is widened to the whole range);
 3. the values inside the brackets are counted per (target, value) with a
    partial aggregate, so equal values collapse to one row however common they
    are; a running sum of the counts, in a window per target over at most about
    ``6 n / accuracy`` distinct values, gives each value's rank range, and the
    two order statistics around each target rank are read off.
 
-Only per-column statistics reach the driver.  Quantiles interpolate linearly
+Passes 2 and 3 read the columns in long form, one (column, value) row per
+value, so their expressions stay narrow and inside generated code however many
+columns are fitted at once.  Only per-column statistics reach the driver.  Quantiles interpolate linearly
 between order statistics at position ``p * (n - 1)``, NaN and null skipped.
 """
 
@@ -44,6 +46,13 @@ def _lerp(a: float, b: float, t: float) -> float:
     return a + diff * t
 
 
+def _long(df: DataFrame, columns: list[str], cols: dict) -> DataFrame:
+    """One ``(i, v)`` row per valid value: column index and value."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), cols[c].alias("v")) for i, c in enumerate(columns)
+    ])).alias("x")).select("x.i", "x.v").filter(_valid(F.col("v")))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
     """``{column: {"count": n, "min": .., "max": .., "quantiles": [q for p in probs]}}``.
@@ -81,19 +90,30 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         return out
 
     def count_brackets(ts):
+        # Long form (column, value): a few narrow aggregates grouped by column stay in
+        # generated code, where one aggregate per target and column would not.
+        long = _long(df, columns, cols)
+        nan = float("nan")
+        lo = [[nan] * len(columns) for _ in probs]
+        hi = [[nan] * len(columns) for _ in probs]
+        for i, j, lo_v, hi_v, _a, _b in ts:
+            lo[j][i], hi[j][i] = float(lo_v), float(hi_v)
+        v, at = F.col("v"), F.col("i") + 1
         exprs = []
-        for k, (i, _j, lo_v, hi_v, _a, _b) in enumerate(ts):
-            c = cols[columns[i]]
-            ok = _valid(c)
-            exprs += [F.count_if(ok & (c < F.lit(lo_v))).alias(f"b{k}"),
-                      F.count_if(ok & (c >= F.lit(lo_v)) & (c <= F.lit(hi_v))).alias(f"w{k}")]
-        return df.agg(*exprs).collect()[0]
+        for j in range(len(probs)):
+            lo_j = F.element_at(F.array(*[F.lit(x) for x in lo[j]]), at)
+            hi_j = F.element_at(F.array(*[F.lit(x) for x in hi[j]]), at)
+            exprs += [F.count_if(v < lo_j).alias(f"b{j}"),
+                      F.count_if((v >= lo_j) & (v <= hi_j)).alias(f"w{j}")]
+        by_column = {r["i"]: r for r in long.groupBy("i").agg(*exprs).collect()}
+        return {k: ((by_column[i][f"b{j}"], by_column[i][f"w{j}"]) if i in by_column else (0, 0))
+                for k, (i, j, *_rest) in enumerate(ts)}
 
     counts = count_brackets(targets)
     below = {}
     bad = []
     for k, t in enumerate(targets):
-        b, w = counts[f"b{k}"], counts[f"w{k}"]
+        b, w = counts[k]
         if b <= t[4] and b + w >= t[5] + 1:
             below[k] = b
         else:
@@ -104,36 +124,47 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             targets[k][2], targets[k][3] = out[columns[i]]["min"], out[columns[i]]["max"]
             below[k] = 0
 
+    # Pass 3 in long form too: a (column, value) row falls in at most the brackets of
+    # its own column's targets, numbered t = column * len(probs) + prob.
+    width = len(probs)
+    size = len(columns) * width
+    nan = float("nan")
+    lo_t, hi_t, r1_t, r2_t = [nan] * size, [nan] * size, [0] * size, [0] * size
+    for k, (i, j, lo_v, hi_v, lo_rank, hi_rank) in enumerate(targets):
+        t = i * width + j
+        lo_t[t], hi_t[t] = float(lo_v), float(hi_v)
+        r1_t[t], r2_t[t] = lo_rank - below[k] + 1, hi_rank - below[k] + 1
+
+    def at(values, index):
+        return F.element_at(F.array(*[F.lit(x) for x in values]), index + 1)
+
+    v, i_col = F.col("v"), F.col("i")
     members = []
-    for k, (i, _j, lo_v, hi_v, _a, _b) in enumerate(targets):
-        c = cols[columns[i]]
-        members.append(F.when(_valid(c) & (c >= F.lit(lo_v)) & (c <= F.lit(hi_v)),
-                              F.struct(F.lit(k).alias("t"), c.alias("v"))))
-    inside = df.select(F.explode(F.array_compact(F.array(*members))).alias("m")).select("m.t", "m.v")
+    for j in range(width):
+        t = i_col * width + j
+        members.append(F.when((v >= at(lo_t, t)) & (v <= at(hi_t, t)), t))
+    inside = _long(df, columns, cols).select(F.explode(F.array_compact(F.array(*members))).alias("t"), "v")
     # Equal values collapse to one (target, value, count) row on the map side, so a
     # value shared by a large part of the column costs one row, not a hot window.
     tallies = inside.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
     upto = tallies.withColumn("cum", F.sum("c").over(
         Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wanted = set()
-    for k, t in enumerate(targets):
-        wanted |= {(k, t[4] - below[k] + 1), (k, t[5] - below[k] + 1)}
     # The value of rank r is the one whose cumulative count first reaches r.
-    keep = F.lit(False)
-    for k, rn in wanted:
-        keep = keep | ((F.col("t") == k) & (F.col("cum") - F.col("c") < rn) & (F.col("cum") >= rn))
+    t_col, c, cum = F.col("t"), F.col("c"), F.col("cum")
+    r1, r2 = at(r1_t, t_col), at(r2_t, t_col)
+    keep = ((cum - c < r1) & (cum >= r1)) | ((cum - c < r2) & (cum >= r2))
     hits = upto.filter(keep).select("t", "v", "c", "cum").collect()
     picked = {}
     for r in hits:
-        for k, rn in wanted:
-            if r.t == k and r.cum - r.c < rn <= r.cum:
-                picked[(k, rn)] = r.v
+        for rn in (r1_t[r.t], r2_t[r.t]):
+            if r.cum - r.c < rn <= r.cum:
+                picked[(r.t, rn)] = r.v
 
     for k, (i, j, _lo, _hi, lo_rank, hi_rank) in enumerate(targets):
         n = out[columns[i]]["count"]
         pos = probs[j] * (n - 1)
-        a = picked[(k, lo_rank - below[k] + 1)]
-        b = picked[(k, hi_rank - below[k] + 1)]
+        a = picked[(i * width + j, lo_rank - below[k] + 1)]
+        b = picked[(i * width + j, hi_rank - below[k] + 1)]
         out[columns[i]]["quantiles"][j] = _lerp(a, b, pos - lo_rank)
     return out
 

@@ -43,6 +43,16 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[c]["quantiles"] == pytest.approx(expected.tolist(), rel=1e-12)
 
 
+def test_exact_quantiles_hot_value_and_close_targets(spark):
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([np.zeros(3000), rng.normal(50, 20, 6000)])
+    df = spark.createDataFrame([(float(v), float(-v)) for v in vals], "a double, b double").repartition(5)
+    probs = [0.1, 0.33, 0.3301, 0.34, 0.9]
+    got = exact_quantiles(df, ["a", "b"], probs, accuracy=200)
+    assert got["a"]["quantiles"] == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
+    assert got["b"]["quantiles"] == pytest.approx(np.quantile(-vals, probs).tolist(), rel=1e-12)
+
+
 def test_exact_quantiles_empty_and_single(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), None)], "a double, b double")
     got = exact_quantiles(df, ["a", "b"], [0.5])
