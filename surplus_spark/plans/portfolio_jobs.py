@@ -193,6 +193,12 @@ BOOK_SQL = CURRENT_DEBTS_SQL + """
 )
 """
 
+SCENARIO_BOOK_SQL = BOOK_SQL + """
+SELECT household_id, debts, equity_value, property_value, equity_return_rate, property_growth_rate,
+       horizon_years, monthly_extra
+FROM book
+"""
+
 DEBT_ROLLUP_SQL = BOOK_SQL + (
     "SELECT household_id, total_debt, max_apr, weighted_apr, top_apr_share, num_debts FROM rollup")
 

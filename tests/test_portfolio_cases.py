@@ -203,3 +203,32 @@ def test_batch_grid_equals_fold_on_books(spark, data_dir, which):
     pairs = want.join(got, "household_id", "full").collect()
     assert pairs and all(r.want is not None and r._worths is not None for r in pairs)
     assert all(_same(r.want, r._worths) for r in pairs)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_scenario_book_matches_sql(spark, request, which):
+    from surplus_spark.plans import portfolio_jobs
+    from tests.helpers import duckdb_frame
+    root = request.getfixturevalue(which)
+
+    def as_tuple(r, debts):
+        return (r["household_id"], tuple((d["debt_id"], d["amount"], d["apr"]) for d in debts),
+                *[r[c] for c in ("equity_value", "property_value", "equity_return_rate",
+                                 "property_growth_rate", "horizon_years", "monthly_extra")])
+
+    got = sorted(as_tuple(r, r.debts) for r in portfolio_jobs.scenario_book(spark, root).collect())
+    ref = duckdb_frame(root, portfolio_jobs.SCENARIO_BOOK_SQL)
+    want = sorted(as_tuple(r, list(r["debts"])) for r in ref.to_dict("records"))
+    assert len(got) == len(want) and got == want
+
+
+def test_labeled_scenarios_agree_with_best_split_and_features(spark, sf001):
+    from surplus_spark.plans import portfolio_jobs
+    labeled = {r.household_id: r for r in portfolio_jobs.labeled_scenarios(spark, sf001).collect()}
+    best = {r.household_id: r.best_split for r in portfolio_jobs.optimal_split(spark, sf001).collect()}
+    feats = {r.household_id: r for r in portfolio_jobs.scenario_features(spark, sf001).collect()}
+    assert labeled.keys() == best.keys() == feats.keys()
+    for k, r in labeled.items():
+        assert r.label == best[k]
+        for c in portfolio.SCENARIO_FEATURE_COLUMNS:
+            assert r[c] == pytest.approx(feats[k][c], nan_ok=True), (k, c)
