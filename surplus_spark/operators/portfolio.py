@@ -292,9 +292,9 @@ def rate_sensitivity(book: DataFrame, shocks=DEFAULT_SHOCKS, n_grid: int = 101,
         shifted = F.transform(F.col("debts"), _shift_rates(shock))
         b = b.withColumn(f"_sd{i}", P.avalanche_order(shifted)).withColumns({
             f"_b{i}": P.balances_of(F.col(f"_sd{i}")), f"_a{i}": P.aprs_of(F.col(f"_sd{i}"))}).drop(f"_sd{i}")
-        b = P.add_grid_worths(b, n_grid, out=f"_w{i}", bal=f"_b{i}", aprs=f"_a{i}")
-        b = b.withColumn(f"_best{i}", P.argmax_first(F.col(f"_w{i}")))
         outs[shock] = i
+    b = P.add_grid_worths(b, n_grid, tuple((f"_w{i}", f"_b{i}", f"_a{i}") for i in outs.values()))
+    b = b.withColumns({f"_best{i}": P.argmax_first(F.col(f"_w{i}")) for i in outs.values()})
     zero = outs[0.0]
     rows = F.array(*[
         F.struct(

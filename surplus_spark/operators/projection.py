@@ -237,36 +237,40 @@ def np_final_worths(bal: np.ndarray, aprs: np.ndarray, equity: np.ndarray, prop:
     return (np.maximum(eq, 0.0) + np.maximum(pr, 0.0)) - _np_positive_total(bals, shape)
 
 
-def add_grid_worths(df: DataFrame, n_grid: int, out: str = "_worths", bal: str = "_bal",
-                    aprs: str = "_aprs") -> DataFrame:
-    """Adds ``out``: the final net worth at each share of ``split_grid(n_grid)``.
-
-    ``df`` carries the book's scalar columns and the balances and rates in
-    avalanche order (``bal``, ``aprs``).  Every other column passes through.
+def add_grid_worths(df: DataFrame, n_grid: int,
+                    specs: tuple[tuple[str, str, str], ...] = (("_worths", "_bal", "_aprs"),)) -> DataFrame:
+    """Adds, for each ``(out, bal, aprs)`` of ``specs``, column ``out``: the final
+    net worth at each share of ``split_grid(n_grid)`` for the balances ``bal`` and
+    rates ``aprs`` (avalanche order).  ``df`` carries the book's scalar columns;
+    every other column passes through.  All specs are evaluated in one pass.
     """
     step = 1.0 / (n_grid - 1) if n_grid > 1 else 0.0
     grid = np.arange(n_grid, dtype=np.int64).astype(np.float64) * step
     scalars = ["equity_value", "property_value", "equity_return_rate", "property_growth_rate",
                "horizon_years", "monthly_extra"]
-    schema = StructType(list(df.schema.fields) + [StructField(out, ArrayType(DoubleType()))])
+    schema = StructType(list(df.schema.fields) + [StructField(out, ArrayType(DoubleType())) for out, _, _ in specs])
+
+    def worths_of(pdf, bal, aprs):
+        worths = np.empty((len(pdf), n_grid))
+        sizes = pdf[bal].map(len).to_numpy()
+        for n in np.unique(sizes):
+            rows = np.flatnonzero(sizes == n)
+            part = pdf.iloc[rows]
+            b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
+            a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)
+            v = {c: part[c].to_numpy(dtype=np.float64) for c in scalars}
+            worths[rows] = np_final_worths(
+                b, a, v["equity_value"], v["property_value"], v["equity_return_rate"],
+                v["property_growth_rate"], v["horizon_years"].astype(np.int64), v["monthly_extra"],
+                np.broadcast_to(grid, (len(rows), n_grid)))
+        return list(worths)
 
     def run(batches):
         for pdf in batches:
-            worths = np.empty((len(pdf), n_grid))
-            sizes = pdf[bal].map(len).to_numpy()
-            for n in np.unique(sizes):
-                rows = np.flatnonzero(sizes == n)
-                part = pdf.iloc[rows]
-                b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
-                a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)
-                v = {c: part[c].to_numpy(dtype=np.float64) for c in scalars}
-                worths[rows] = np_final_worths(
-                    b, a, v["equity_value"], v["property_value"], v["equity_return_rate"],
-                    v["property_growth_rate"], v["horizon_years"].astype(np.int64), v["monthly_extra"],
-                    np.broadcast_to(grid, (len(rows), n_grid)))
-            pdf[out] = list(worths)
+            for out, bal, aprs in specs:
+                pdf[out] = worths_of(pdf, bal, aprs)
             yield pdf
 
     # Arrow turns a NaN coming back from pandas into null; the kernel never yields null.
-    return df.mapInPandas(run, schema).withColumn(
-        out, F.transform(F.col(out), lambda w: F.coalesce(w, F.lit(float("nan")))))
+    return df.mapInPandas(run, schema).withColumns({
+        out: F.transform(F.col(out), lambda w: F.coalesce(w, F.lit(float("nan")))) for out, _, _ in specs})
