@@ -237,6 +237,21 @@ def np_final_worths(bal: np.ndarray, aprs: np.ndarray, equity: np.ndarray, prop:
     return (np.maximum(eq, 0.0) + np.maximum(pr, 0.0)) - _np_positive_total(bals, shape)
 
 
+# Doubles held per balance array set while a chunk of households is evaluated
+# (about 32 MB), so a batch of households with many debts is taken in pieces.
+CHUNK_ELEMENTS = 4_000_000
+
+
+def _chunks(sizes: np.ndarray, n_grid: int):
+    """``(debt count, row positions)`` pieces: households with equal debt counts,
+    at most ``CHUNK_ELEMENTS`` balance values per piece."""
+    for n in np.unique(sizes):
+        rows = np.flatnonzero(sizes == n)
+        step = max(1, CHUNK_ELEMENTS // (max(int(n), 1) * n_grid))
+        for start in range(0, len(rows), step):
+            yield int(n), rows[start:start + step]
+
+
 def add_grid_worths(df: DataFrame, n_grid: int,
                     specs: tuple[tuple[str, str, str], ...] = (("_worths", "_bal", "_aprs"),)) -> DataFrame:
     """Adds, for each ``(out, bal, aprs)`` of ``specs``, column ``out``: the final
@@ -253,8 +268,7 @@ def add_grid_worths(df: DataFrame, n_grid: int,
     def worths_of(pdf, bal, aprs):
         worths = np.empty((len(pdf), n_grid))
         sizes = pdf[bal].map(len).to_numpy()
-        for n in np.unique(sizes):
-            rows = np.flatnonzero(sizes == n)
+        for n, rows in _chunks(sizes, n_grid):
             part = pdf.iloc[rows]
             b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
             a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)

@@ -232,3 +232,14 @@ def test_labeled_scenarios_agree_with_best_split_and_features(spark, sf001):
         assert r.label == best[k]
         for c in portfolio.SCENARIO_FEATURE_COLUMNS:
             assert r[c] == pytest.approx(feats[k][c], nan_ok=True), (k, c)
+
+
+def test_batch_grid_chunks_cover_every_row():
+    import numpy as np
+    from surplus_spark.operators import projection as P
+    sizes = np.array([0, 3, 3, 60, 0, 3, 60, 1] * 50)
+    seen = []
+    for n, rows in P._chunks(sizes, 101):
+        assert (sizes[rows] == n).all() and len(rows) * max(n, 1) * 101 <= max(P.CHUNK_ELEMENTS, max(n, 1) * 101)
+        seen.extend(rows.tolist())
+    assert sorted(seen) == list(range(len(sizes)))
