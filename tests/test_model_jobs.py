@@ -13,6 +13,9 @@ TARGET = prep.TARGET
 
 
 def _r2_mae(pairs):
+    """R2 and MAE over the usable pairs, as the metric reports count them: rows whose
+    prediction is not finite (a zero-income ratio makes the linear model give NaN) are skipped."""
+    pairs = [p for p in pairs if p[0] is not None and p[1] is not None and np.isfinite(p[1])]
     y = np.array([p[0] for p in pairs])
     f = np.array([p[1] for p in pairs])
     return 1.0 - ((y - f) ** 2).sum() / ((y - y.mean()) ** 2).sum(), float(np.abs(y - f).mean())
@@ -82,3 +85,20 @@ def test_standard_scale_matches_numpy(spark, sf001):
             want = (float(r[c]) - mean) / dev
             got = out[r.row_id][c]
             assert got == pytest.approx(want, rel=1e-9, abs=1e-9, nan_ok=True), c
+
+
+def test_cross_validation_folds_and_quality(spark, sf01):
+    data = feature_jobs.ml_dataset(spark, sf01)
+    train_rows = data.filter("split = 'train'").count()
+    folds = model_jobs.cross_validate(spark, sf01).collect()
+    models = {"linear_regression", "random_forest", "neural_network"}
+    assert {(r.model_name, r.fold) for r in folds} == {(m, f) for m in models for f in range(5)}
+    for m in models:
+        sizes = [r.rows for r in folds if r.model_name == m]
+        assert sum(sizes) <= train_rows and max(sizes) - min(sizes) <= max(1, 0.01 * train_rows)
+        assert np.mean([r.r2 for r in folds if r.model_name == m]) >= 0.3, m
+    target = data.select("row_id", TARGET)
+    rows = model_jobs.linear_fit(spark, sf01).join(target, "row_id").collect()
+    test_r2, _ = _r2_mae([(r[TARGET], r.prediction) for r in rows if r.split == "test"])
+    linear_mean = np.mean([r.r2 for r in folds if r.model_name == "linear_regression"])
+    assert abs(linear_mean - test_r2) <= 0.1
