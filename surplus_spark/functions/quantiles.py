@@ -18,8 +18,9 @@ quantiles here are computed in three distributed passes instead:
 
 Passes 2 and 3 read the columns in long form, one (column, value) row per
 value, so their expressions stay narrow and inside generated code however many
-columns are fitted at once.  Only per-column statistics reach the driver.  Quantiles interpolate linearly
-between order statistics at position ``p * (n - 1)``, NaN and null skipped.
+columns are fitted at once.  Only per-column statistics reach the driver.
+Quantiles interpolate linearly between order statistics at position
+``p * (n - 1)``, NaN and null skipped.
 """
 
 from __future__ import annotations
