@@ -102,3 +102,12 @@ def test_cross_validation_folds_and_quality(spark, sf01):
     test_r2, _ = _r2_mae([(r[TARGET], r.prediction) for r in rows if r.split == "test"])
     linear_mean = np.mean([r.r2 for r in folds if r.model_name == "linear_regression"])
     assert abs(linear_mean - test_r2) <= 0.1
+
+
+def test_training_history_numbers_epochs_and_loss_falls(spark, sf01):
+    rows = sorted(model_jobs.training_history(spark, sf01).collect(), key=lambda r: r.epoch)
+    assert [r.epoch for r in rows] == list(range(1, len(rows) + 1))
+    assert len({r.converged for r in rows}) == 1
+    assert rows[0].converged == (len(rows) < 2000)
+    assert rows[-1].loss < rows[0].loss
+    assert all(np.isfinite(r.loss) and np.isfinite(r.holdout_loss) for r in rows)
