@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node that links of ``a`` and ``b`` lead to.
+    """``node`` and ``component``, the smaller node at the end of its links of ``a`` and ``b``.
 
     Each round hangs the larger neighbours of every node, and then its smaller
     ones, under the smallest of them, until the links form stars.  A round halves
     long chains at least, and its links are checkpointed to the shared folder, so
-    a lost executor costs one round.  Nodes without a link don't appear.
+    a lost executor costs one round.  Nodes that are the smallest of their component
+    don't appear.
     """
     a, b = F.col("a"), F.col("b")
     down = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()

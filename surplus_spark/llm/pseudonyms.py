@@ -182,7 +182,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         raise ValueError("pseudonyms need a key")
     text = F.col(text_col)
     found, new, count = (free_name(docs, n) for n in ("found", "pseudonyms", "values_replaced"))
-    may_have = text.rlike(r"[0-9@]|(?i:password|passwd|secret|token|api[_-]?key)")
+    may_have = text.rlike(r"[0-9@]|AKIA|(?i:password|passwd|secret|token|api[_-]?key)")
     matched = docs.withColumn(found, F.when(may_have, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
     named = matched.withColumn(new, F.when(F.size(found) > 0, F.transform(found, lambda v: pseudonym(v, key))))
     between = F.zip_with(F.split(text, ANY, -1), new, lambda t, v: F.concat(t, F.coalesce(v, F.lit(""))))
