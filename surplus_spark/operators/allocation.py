@@ -1,173 +1,50 @@
-"""The rule that labels a household's invested share of its monthly surplus.
+"""The share of its monthly surplus that a household should invest, by a fixed rule.
 
-Five steps, each a Column expression over one profile-and-market row:
-
-1. ``market_return``  - expected return from the index valuation (P/E);
-2. ``adjusted_return`` - blended with the treasury yield, cut when VIX is high;
-3. ``base_ratio``     - base share from the highest debt rate against that return;
-4. ``market_ratio``   - scaled by valuation and volatility (damped when debt-free);
-5. ``recommended_investment_ratio`` - scaled by age and high income, clipped to [0, 1].
-
-The treasury yield is used as stored, in percent, together with fractional
-returns; ``yield_scale`` (default 1) lets a caller convert it first.  All the
-steps fuse into one projection, so the whole rule runs inside a single
-whole-stage-codegen span with no shuffle.
+The rule weighs what the market promises against what the household's debts
+cost.  A market is dear above a price/earnings ratio of 20, cheap below 12, and
+volatile above a VIX of 30.  The treasury yield enters in percent, as stored,
+next to fractional returns.  All steps are one projection without a shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class AllocationRule:
-    # Rule constants: base return and its valuation adjustment, the share of the
-    # equity premium kept, the cut applied in volatile markets.
-    base_return: float = 0.1
-    return_adjustment: float = 0.02
-    real_ratio: float = 0.8
-    vix_ratio: float = 0.9
-    # Market thresholds: P/E above which the index is dear, below which it is cheap;
-    # VIX above which the market is volatile.
-    pe_overvalued: float = 20.0
-    pe_undervalued: float = 12.0
-    vix_high: float = 30.0
-    # Debt-rate thresholds (highest, high, medium).
-    rate_highest: float = 0.20
-    rate_high: float = 0.12
-    rate_medium: float = 0.06
-    # Allocation shares: conservative, moderate, growth, aggressive, all in.
-    conservative: float = 0.1
-    moderate: float = 0.3
-    growth: float = 0.6
-    aggressive: float = 0.8
-    all_in: float = 1.0
-    # Market factors: valuation cut and boost, high-VIX cut, damping for debt-free rows.
-    overvalued_reduction: float = 0.15
-    undervalued_boost: float = 0.15
-    high_vix_reduction: float = 0.10
-    debt_free_dampening: float = 0.5
-    # Personal factors: retirement age, divisor and floor of the age factor,
-    # income threshold and multiplier of the high-income boost, share bounds.
-    retirement_age: float = 65.0
-    risk_divisor: float = 40.0
-    min_age_factor: float = 0.6
-    income_threshold: float = 100000.0
-    income_multiplier: float = 1.15
-    min_ratio: float = 0.0
-    max_ratio: float = 1.0
-    # Multiplier applied to the stored treasury yield (1 keeps percent units).
-    yield_scale: float = 1.0
-
-
-DEFAULT_RULE = AllocationRule()
-
-STRATEGY_COLUMNS = [
-    "market_return",
-    "adjusted_return",
-    "highest_debt_rate",
-    "age_factor",
-    "recommended_investment_ratio",
-]
-
-
-def _lit(x: float) -> Column:
-    return F.lit(float(x))
-
-
-def market_return_col(pe: Column, rule: AllocationRule = DEFAULT_RULE) -> Column:
-    return (
-        F.when(pe > _lit(rule.pe_overvalued), _lit(rule.base_return - rule.return_adjustment))
-        .when(pe < _lit(rule.pe_undervalued), _lit(rule.base_return + rule.return_adjustment))
-        .otherwise(_lit(rule.base_return))
-    )
-
-
-def adjusted_return_col(treasury_yield: Column, vix: Column, market_return: Column,
-                        rule: AllocationRule = DEFAULT_RULE) -> Column:
-    y = treasury_yield * _lit(rule.yield_scale) if rule.yield_scale != 1.0 else treasury_yield
-    blended = y + (market_return - y) * _lit(rule.real_ratio)
-    return F.when(vix > _lit(rule.vix_high), blended * _lit(rule.vix_ratio)).otherwise(blended)
+STRATEGY_COLUMNS = ["market_return", "adjusted_return", "highest_debt_rate", "age_factor", "recommended_investment_ratio"]
 
 
-def highest_debt_rate_col(cc_rate: Column, mortgage_rate: Column) -> Column:
-    return F.greatest(cc_rate, mortgage_rate)
-
-
-def debt_free_col(cc_debt: Column, mortgage_debt: Column) -> Column:
-    return (cc_debt == 0) & (mortgage_debt == 0)
-
-
-def base_ratio_col(debt_free: Column, highest: Column, adjusted: Column,
-                   rule: AllocationRule = DEFAULT_RULE) -> Column:
-    beats = adjusted > highest + _lit(rule.return_adjustment)
-    return (
-        F.when(debt_free, _lit(rule.all_in))
-        .when(highest > _lit(rule.rate_highest), _lit(rule.conservative))
-        .when(highest > _lit(rule.rate_high),
-              F.when(beats, _lit(rule.moderate)).otherwise(_lit(rule.conservative)))
-        .when(highest > _lit(rule.rate_medium),
-              F.when(beats, _lit(rule.growth)).otherwise(_lit(rule.moderate)))
-        .otherwise(_lit(rule.aggressive))
-    )
-
-
-def market_factor_col(pe: Column, vix: Column, rule: AllocationRule = DEFAULT_RULE) -> Column:
-    valuation = (
-        F.when(pe > _lit(rule.pe_overvalued), _lit(1.0) * _lit(1.0 - rule.overvalued_reduction))
-        .when(pe < _lit(rule.pe_undervalued), _lit(1.0) * _lit(1.0 + rule.undervalued_boost))
-        .otherwise(_lit(1.0))
-    )
-    return F.when(vix > _lit(rule.vix_high), valuation * _lit(1.0 - rule.high_vix_reduction)).otherwise(valuation)
-
-
-def market_ratio_col(base_ratio: Column, factor: Column, debt_free: Column,
-                     rule: AllocationRule = DEFAULT_RULE) -> Column:
-    damped = _lit(1.0) + (factor - _lit(1.0)) * _lit(rule.debt_free_dampening)
-    return F.when(debt_free, base_ratio * damped).otherwise(base_ratio * factor)
-
-
-def age_factor_col(age: Column, rule: AllocationRule = DEFAULT_RULE) -> Column:
-    return F.greatest(_lit(rule.min_age_factor),
-                      (_lit(rule.retirement_age) - age) / _lit(rule.risk_divisor))
+def with_rule_steps(inputs: DataFrame) -> DataFrame:
+    """``inputs`` with the strategy columns and the shares before them, ``base_ratio`` and ``market_ratio``."""
+    c = F.col
+    dear, cheap, volatile = c("sp500_pe") > 20, c("sp500_pe") < 12, c("vix") > 30
+    debt_free = (c("cc_debt") == 0) & (c("mortgage_debt") == 0)
 
+    premium = (c("market_return") - c("treasury_yield")) * 0.8
+    returns = inputs.withColumn("market_return", F.when(dear, 0.08).when(cheap, 0.12).otherwise(0.1)).withColumn(
+        "adjusted_return", (c("treasury_yield") + premium) * F.when(volatile, 0.9).otherwise(1.0))
 
-def final_ratio_col(market_ratio: Column, age_factor: Column, monthly_income: Column,
-                    rule: AllocationRule = DEFAULT_RULE) -> Column:
-    aged = market_ratio * age_factor
-    boosted = F.when(monthly_income > _lit(rule.income_threshold),
-                     F.least(_lit(rule.max_ratio), aged * _lit(rule.income_multiplier))).otherwise(aged)
-    return F.greatest(_lit(rule.min_ratio), F.least(_lit(rule.max_ratio), boosted))
+    # Investing has to beat the dearest debt by two points to get more than the lower share.
+    rate = c("highest_debt_rate")
+    pays = c("adjusted_return") > rate + 0.02
+    shares = returns.withColumn("highest_debt_rate", F.greatest("cc_rate", "mortgage_rate")).withColumn(
+        "base_ratio",
+        F.when(debt_free, 1.0).when(rate > 0.2, 0.1).when(rate > 0.12, F.when(pays, 0.3).otherwise(0.1))
+        .when(rate > 0.06, F.when(pays, 0.6).otherwise(0.3)).otherwise(0.8))
 
+    # The market moves the share of a debt-free household half as much.
+    market = F.when(dear, 0.85).when(cheap, 1.15).otherwise(1.0) * F.when(volatile, 0.9).otherwise(1.0)
+    moved = shares.withColumn("market_ratio", c("base_ratio") * F.when(debt_free, (market + 1) / 2).otherwise(market))
 
-def with_rule_steps(df: DataFrame, rule: AllocationRule = DEFAULT_RULE) -> DataFrame:
-    """Add every intermediate of the rule: the five strategy columns plus
-    ``base_ratio``, ``market_factor`` and ``market_ratio``."""
-    c = F.col
-    out = df.withColumns({
-        "market_return": market_return_col(c("sp500_pe"), rule),
-        "highest_debt_rate": highest_debt_rate_col(c("cc_rate"), c("mortgage_rate")),
-        "_debt_free": debt_free_col(c("cc_debt"), c("mortgage_debt")),
-        "age_factor": age_factor_col(c("age"), rule),
-        "market_factor": market_factor_col(c("sp500_pe"), c("vix"), rule),
-    })
-    out = out.withColumn("adjusted_return",
-                         adjusted_return_col(c("treasury_yield"), c("vix"), c("market_return"), rule))
-    out = out.withColumn("base_ratio",
-                         base_ratio_col(c("_debt_free"), c("highest_debt_rate"), c("adjusted_return"), rule))
-    out = out.withColumn("market_ratio",
-                         market_ratio_col(c("base_ratio"), c("market_factor"), c("_debt_free"), rule))
-    out = out.withColumn("recommended_investment_ratio",
-                         final_ratio_col(c("market_ratio"), c("age_factor"), c("monthly_income"), rule))
-    return out.drop("_debt_free")
+    income = F.when(c("monthly_income") > 100_000, 1.15).otherwise(1.0)
+    personal = moved.withColumn("age_factor", F.greatest(F.lit(0.6), (65 - c("age")) / 40.0))
+    share = c("market_ratio") * c("age_factor") * income
+    return personal.withColumn("recommended_investment_ratio", F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)))
 
 
-def rule_allocation(inputs: DataFrame, rule: AllocationRule = DEFAULT_RULE) -> DataFrame:
+def rule_allocation(inputs: DataFrame) -> DataFrame:
     """The five strategy columns per ``row_id`` of profile-and-market inputs."""
-    return with_rule_steps(inputs, rule).select("row_id", *STRATEGY_COLUMNS)
+    return with_rule_steps(inputs).select("row_id", *STRATEGY_COLUMNS)
 
 
 def segment_allocation(training_with_segment: DataFrame) -> DataFrame:

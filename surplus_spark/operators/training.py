@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surplus_spark.operators.allocation import DEFAULT_RULE, STRATEGY_COLUMNS, AllocationRule, with_rule_steps
+from surplus_spark.operators.allocation import STRATEGY_COLUMNS, with_rule_steps
 
 PROFILE_INPUTS = [
     "age", "monthly_income", "cc_debt", "cc_rate", "mortgage_debt", "mortgage_rate", "monthly_discretionary",
@@ -35,8 +35,7 @@ def distinct_readings(markets: DataFrame) -> DataFrame:
     return markets.groupBy("market_id").agg(*[F.first(c).alias(c) for c in MARKET_INPUTS])
 
 
-def training_rows(households: DataFrame, markets: DataFrame,
-                  rule: AllocationRule = DEFAULT_RULE) -> DataFrame:
+def training_rows(households: DataFrame, markets: DataFrame) -> DataFrame:
     """Every household with its reading, rule columns, ``segment`` and a
     ``quarantine_reason`` (null for rows fit for training)."""
     readings = distinct_readings(markets).withColumn("_has_reading", F.lit(True))
@@ -54,13 +53,13 @@ def training_rows(households: DataFrame, markets: DataFrame,
               F.lit("incomplete_market_reading"))
     )
     labelled = with_rule_steps(
-        joined.withColumn("quarantine_reason", reason).withColumnRenamed("household_id", "row_id"), rule
+        joined.withColumn("quarantine_reason", reason).withColumnRenamed("household_id", "row_id")
     )
     return labelled.drop("_has_reading")
 
 
-def training_table(households: DataFrame, markets: DataFrame, rule: AllocationRule = DEFAULT_RULE) -> DataFrame:
-    rows = training_rows(households, markets, rule)
+def training_table(households: DataFrame, markets: DataFrame) -> DataFrame:
+    rows = training_rows(households, markets)
     return rows.filter(F.col("quarantine_reason").isNull()).select(*TRAINING_COLUMNS)
 
 
@@ -71,16 +70,15 @@ def quarantined_households(households: DataFrame, markets: DataFrame) -> DataFra
     )
 
 
-def write_training_table(households: DataFrame, markets: DataFrame, out_dir: str,
-                         rule: AllocationRule = DEFAULT_RULE) -> tuple[str, str]:
+def write_training_table(households: DataFrame, markets: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the training table and the quarantine table in one pass over the data.
 
     Rows are written once, partitioned by ``status`` (``ok`` or ``quarantined``);
     returns the two partition paths.
     """
-    rows = training_rows(households, markets, rule).withColumn(
+    rows = training_rows(households, markets).withColumn(
         "status", F.when(F.col("quarantine_reason").isNull(), "ok").otherwise("quarantined")
     )
-    rows.select(*TRAINING_COLUMNS, "quarantine_reason", "status").write.mode("overwrite").partitionBy(
+    rows.select(*TRAINING_COLUMNS, "quarantine_reason", "status").write.partitionBy(
         "status").parquet(out_dir)
     return f"{out_dir}/status=ok", f"{out_dir}/status=quarantined"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surplus_spark.operators import allocation, training
+from surplus_spark.session import new_work_dir
 from surplus_spark.sources.tables import read_table
 
 
@@ -22,8 +23,15 @@ def load_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """Households joined to their market reading and labelled by the rule."""
-    return load_training_table(spark, root)
+    """Households joined to their market reading and labelled by the rule.
+
+    Written to a new work folder, with the households left out and the reason
+    beside it, and read back from there.
+    """
+    households = read_table(spark, root, "households")
+    markets = read_table(spark, root, "market_conditions", ["market_id", *training.MARKET_INPUTS])
+    kept, _ = training.write_training_table(households, markets, new_work_dir(spark, "training-table"))
+    return spark.read.parquet(kept).select(*training.TRAINING_COLUMNS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

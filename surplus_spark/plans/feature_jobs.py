@@ -10,8 +10,8 @@ from surplus_spark.functions.ranking import exact_share_split
 from surplus_spark.operators import features as feat
 from surplus_spark.operators import preprocessing as prep
 from surplus_spark.operators.training import TRAINING_COLUMNS
-from surplus_spark.plans.allocation_jobs import LABELLED_ROWS_SQL, load_training_table
-from surplus_spark.session import checkpoint_root, new_work_dir
+from surplus_spark.plans.allocation_jobs import LABELLED_ROWS_SQL, load_training_table, training_table
+from surplus_spark.session import new_work_dir
 from surplus_spark.sources import files
 
 TEST_SHARE = 0.2
@@ -19,10 +19,8 @@ SPLIT_SEED = 42
 
 
 def stable_training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The training table written once to the shared checkpoint folder, so the
-    several passes of fitting read it instead of recomputing the join."""
-    checkpoint_root(spark)
-    return load_training_table(spark, root).checkpoint(eager=True)
+    """The training table as written Parquet, so each pass of fitting reads just its own columns."""
+    return training_table(spark, root)
 
 
 def with_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
@@ -83,16 +81,16 @@ def fit_ml_dataset(spark: SparkSession, root: str, approximate: bool = False):
 
 def ml_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready rows: split, 33 robust-scaled features, 7 flags and the target."""
-    return fit_ml_dataset(spark, root)[1]
+    return stored_ml_dataset(spark, root)[1]
 
 
-def write_ml_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write the data set partitioned by split and save its fitted state."""
+def stored_ml_dataset(spark: SparkSession, root: str, out_dir: str | None = None):
+    """``(state, data)``: the data set written by split, with its fitted state beside it, and read back."""
     out_dir = out_dir or new_work_dir(spark, "ml-dataset")
     state, data = fit_ml_dataset(spark, root)
-    data.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/data")
+    data.write.partitionBy("split").parquet(f"{out_dir}/data")
     prep.save_state(state, f"{out_dir}/state")
-    return {"data": f"{out_dir}/data", "state": f"{out_dir}/state"}
+    return state, spark.read.parquet(f"{out_dir}/data").select(*data.columns)
 
 
 def robust_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +98,7 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    data = ml_dataset(spark, root).checkpoint(eager=True)
+    data = ml_dataset(spark, root)
     model = prep.PopulationStandardScaler(inputCols=prep.MODEL_FEATURES).fit(data)
     return model.transform(data).select("row_id", *[F.col(c).cast("double").alias(c) for c in prep.MODEL_FEATURES])
 

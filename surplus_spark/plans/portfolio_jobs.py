@@ -4,6 +4,7 @@ and every portfolio analytic computed from it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surplus_spark.operators import ledger, portfolio, scenarios
 from surplus_spark.session import new_work_dir, target_partitions
@@ -22,20 +23,20 @@ def load_book(spark: SparkSession, root: str) -> DataFrame:
 
 
 def debt_ledger_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The debt snapshot with the whole change feed applied."""
-    return load_current_debts(spark, root)
+    """The debt snapshot with the whole change feed applied, written and read back."""
+    return spark.read.parquet(write_debt_ledger(spark, root))
 
 
 def write_debt_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
     """Write the current debt table; returns its path."""
     out_dir = out_dir or new_work_dir(spark, "current-debts")
-    load_current_debts(spark, root).write.mode("overwrite").parquet(out_dir)
+    load_current_debts(spark, root).write.parquet(out_dir)
     return out_dir
 
 
 def scenario_book(spark: SparkSession, root: str) -> DataFrame:
-    """One valid planning scenario per portfolio household."""
-    return load_book(spark, root)
+    """One valid planning scenario per portfolio household; the others are written with their reasons."""
+    return spark.read.parquet(write_scenario_book(spark, root)[0])
 
 
 def write_scenario_book(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[str, str]:
@@ -43,12 +44,11 @@ def write_scenario_book(spark: SparkSession, root: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "scenario-book")
     portfolios = read_table(spark, root, "portfolios")
     rows = scenarios.scenario_rows(portfolios, load_current_debts(spark, root))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/all")
+    rows.write.parquet(f"{out_dir}/all")
     stored = spark.read.parquet(f"{out_dir}/all")
-    from pyspark.sql import functions as F
-    stored.filter(F.size("reasons") == 0).select(*scenarios.BOOK_COLUMNS).write.mode("overwrite").parquet(
+    stored.filter(F.size("reasons") == 0).select(*scenarios.BOOK_COLUMNS).write.parquet(
         f"{out_dir}/book")
-    stored.filter(F.size("reasons") > 0).select("household_id", "reasons").write.mode("overwrite").parquet(
+    stored.filter(F.size("reasons") > 0).select("household_id", "reasons").write.parquet(
         f"{out_dir}/rejects")
     return f"{out_dir}/book", f"{out_dir}/rejects"
 
@@ -78,12 +78,14 @@ def optimal_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labeled_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.labeled_scenarios(load_book(spark, root), 101, target_partitions(spark))
+    """Scenario features with the best split, written and read back."""
+    return spark.read.parquet(write_labeled_scenarios(spark, root))
 
 
 def write_labeled_scenarios(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
     out_dir = out_dir or new_work_dir(spark, "labeled-scenarios")
-    labeled_scenarios(spark, root).write.mode("overwrite").parquet(out_dir)
+    book = load_book(spark, root)
+    portfolio.labeled_scenarios(book, 101, target_partitions(spark)).write.parquet(out_dir)
     return out_dir
 
 

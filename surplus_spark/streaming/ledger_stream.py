@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from surplus_spark.operators import ledger
 from surplus_spark.streaming.versions import committed_versions, latest_version_path, version_path
 
-CHANGES_SCHEMA = ("change_id bigint, debt_id bigint, household_id bigint, op string, amount double, "
-                  "apr double, changed_at timestamp")
+
+def changes_schema(snapshot: DataFrame) -> str:
+    """The feed's columns, with times of the type that the snapshot's times have."""
+    time = snapshot.schema["opened_at"].dataType.simpleString()
+    return f"change_id bigint, debt_id bigint, household_id bigint, op string, amount double, apr double, changed_at {time}"
 
 
 def _ensure_initial(spark: SparkSession, snapshot: DataFrame, table_dir: str) -> None:
     if not committed_versions(spark, table_dir):
         empty = spark.createDataFrame([], ledger.fold_changes(
-            spark.createDataFrame([], CHANGES_SCHEMA)).schema)
+            spark.createDataFrame([], changes_schema(snapshot))).schema)
         ledger.finalize(snapshot, empty).write.mode("overwrite").parquet(version_path(table_dir, 0))
 
 
@@ -48,7 +51,7 @@ def run_ledger_stream(spark: SparkSession, snapshot: DataFrame, changes_path: st
                       available_now: bool = True, processing_time: str | None = None):
     """Start (or resume) the stream; returns the streaming query handle."""
     _ensure_initial(spark, snapshot, table_dir)
-    reader = spark.readStream.schema(CHANGES_SCHEMA)
+    reader = spark.readStream.schema(changes_schema(snapshot))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folds = ledger.fold_changes(reader.parquet(changes_path))

@@ -1,12 +1,9 @@
 """Answer advice requests as they arrive.
 
-Requests are read as a stream, parsed with the batch parser, and client
-retries are collapsed by a streaming de-duplication on
-``(request_id, received_at)`` under a watermark on ``received_at`` (retries are
-exact copies, so they share the arrival time; requests are stored in arrival
-order, so the watermark only ever passes copies).  The de-duplication state
-therefore stays bounded by the watermark delay instead of growing with every
-request ever seen.
+Requests are read as a stream, parsed with the batch parser, and client retries
+are collapsed by ``request_id``.  A request may arrive any time after newer ones,
+so no watermark drops old ones: the ids answered so far are kept for good, in a
+state store on disk that is checkpointed with the query.
 
 Each micro-batch is validated and answered in ``foreachBatch`` and written to
 ``responses/batch=<id>`` and ``rejects/batch=<id>``; a batch re-run after a
@@ -24,6 +21,8 @@ from surplus_spark.operators import requests as rq
 ADVICE_SCHEMA = ("request_id bigint, received_at timestamp, sent_at timestamp, household_id bigint, "
                  "channel string, payload string")
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def answer_batch(out_dir: str, start_year: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -37,14 +36,15 @@ def answer_batch(out_dir: str, start_year: int):
 
 
 def run_recommend_stream(spark: SparkSession, requests_path: str, out_dir: str, checkpoint_dir: str,
-                         start_year: int = 2026, watermark: str = "7 days",
+                         start_year: int = 2026,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          processing_time: str | None = None):
     reader = spark.readStream.schema(ADVICE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(requests_path).select("request_id", "household_id", "received_at", "payload")
-    unique = raw.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    unique = raw.dropDuplicates(["request_id"])
     parsed = rq.parse_requests(unique)
     writer = (parsed.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(answer_batch(out_dir, start_year)))

@@ -52,3 +52,9 @@ def test_training_data_checks_counts_missing(spark):
     r = Q.training_data_checks(df, ["a", "b"], "t", min_rows=1).collect()[0]
     assert r.rows == 3 and r.missing_share == pytest.approx(2 / 6) and r.targets_valid is False
     assert r.low_variance == 0 and r.passed is False
+
+
+def test_an_empty_feature_does_not_hide_a_constant_one(spark):
+    rows = spark.range(200).selectExpr("cast(id as double) a", "1.0D b", "cast(null as double) c", "0.5D y")
+    found = Q.training_data_checks(rows, ["a", "b", "c"], "y").first()
+    assert found.low_variance == 1 and not found.passed

@@ -14,8 +14,10 @@ from surplus_spark.streaming import recommend_stream as rs
 
 
 def _write_parts(df, folder, parts, order_col):
-    """Write ``df`` as ``parts`` files in stored order, one folder per part."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    """Write ``df`` as ``parts`` files in stored order (or that of a column), one folder per part."""
+    order = order_col or F.monotonically_increasing_id()
+    ranked = df.withColumn("_order", F.lit(0) if order_col else order)
+    ranked = ranked.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col or "_order"))).drop("_order")
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"part-{p}")
@@ -48,7 +50,7 @@ def test_ledger_stream_restart_equals_batch(spark, odd, scratch):
 
 def test_recommend_stream_restart_equals_batch(spark, odd, scratch):
     raw = read_table(spark, odd, "advice_requests")
-    parts = _write_parts(raw, os.path.join(scratch, "parts"), 3, "received_at")
+    parts = _write_parts(raw, os.path.join(scratch, "parts"), 4, None)
     feed, out, ckpt = (os.path.join(scratch, x) for x in ("feed", "out", "ckpt"))
     _move_in(parts[:1], feed)
     rs.run_recommend_stream(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
