@@ -34,7 +34,8 @@ RUN = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 NONE = np.int32(2**31 - 1)
 # Up to this many bytes, a rank and a position share 32 bits.
 LONG_PIECE = 64
-MEMO_RUNS = 1_000_000
+MEMO_RUNS = 500_000
+SLICE_TEXTS = 256
 # Ids of runs met before, by rank table: a Python worker keeps them from task to task.
 MEMOS: dict[int, dict[str, bytes]] = {}
 
@@ -66,7 +67,10 @@ class ByteBpe:
         self.digest = zlib.crc32(repr((sorted(ranks.items()))).encode())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers.  The memo of runs has a bounded size."""
+        """The ids of each text as little-endian 32-bit numbers.  Slices and a bounded memo keep memory in check."""
+        return [ids for i in range(0, len(texts), SLICE_TEXTS) for ids in self._encode_slice(texts[i:i + SLICE_TEXTS])]
+
+    def _encode_slice(self, texts: list[str]) -> list[bytes]:
         memo = MEMOS.setdefault(self.digest, {})
         runs = [RUN.findall(text) for text in texts]
         new = set().union(*runs).difference(memo)

@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
+SLICE_TEXTS = 256
 LINE_WORDS = 100
 MARK = "\x01"
 BUCKET_ROWS = 5_000
@@ -65,8 +66,11 @@ class WordEncoder:
         return [ids[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._ids(texts)
+        """The ids of each text, worked out slice by slice to bound what is in memory."""
+        encode = self._encode_words if self.by_word else self._ids
+        return [ids for i in range(0, len(texts), SLICE_TEXTS) for ids in encode(texts[i:i + SLICE_TEXTS])]
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         words = [self._split(text) for text in texts]
