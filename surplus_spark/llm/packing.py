@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
-MEMO_WORDS = 500_000
+MEMO_WORDS = 800_000
 SLICE_TEXTS = 256
 LINE_WORDS = 100
 MARK = "\x01"
