@@ -99,7 +99,8 @@ def assess(text: Column, least_kept: float = 0.5) -> Column:
     def run(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([assess_text(t, least_kept) for t in texts], columns=names)
 
-    return run(F.coalesce(text, F.lit("")))
+    # Else a filter on the verdict is pushed below the columns, and every text is assessed again for each.
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
