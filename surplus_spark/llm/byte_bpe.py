@@ -34,7 +34,7 @@ RUN = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 NONE = np.int32(2**31 - 1)
 # Up to this many bytes, a rank and a position share 32 bits.
 LONG_PIECE = 64
-MEMO_RUNS = 500_000
+MEMO_RUNS = 1_200_000
 SLICE_TEXTS = 256
 # Ids of runs met before, by rank table: a Python worker keeps them from task to task.
 MEMOS: dict[int, dict[str, bytes]] = {}
