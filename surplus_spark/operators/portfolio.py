@@ -106,15 +106,16 @@ def payment_waterfall(book: DataFrame, s: float = 0.5) -> DataFrame:
     return rows.select("household_id", F.inline("z")).select("household_id", "debt_id", "balance_after", "paid")
 
 
-def net_worth_schedule(book: DataFrame, s: float = 0.5, start_year: int = 2026) -> DataFrame:
-    """One row per household and year offset 0..horizon."""
+def net_worth_schedule(book: DataFrame, s: float | Column = 0.5, start_year: int = 2026, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per household and year offset 0..horizon, with the columns of ``book`` in ``keep`` at the end."""
+    share = s if isinstance(s, Column) else F.lit(float(s))
     b = _sorted(book)
     sched = P.schedule(
         F.col("_bal"), F.col("_aprs"), F.col("equity_value"), F.col("property_value"),
         F.col("equity_return_rate"), F.col("property_growth_rate"), F.col("horizon_years"),
-        F.col("monthly_extra"), F.lit(float(s)))
-    rows = b.select("household_id", sched.alias("sc")).select(
-        "household_id",
+        F.col("monthly_extra"), share)
+    rows = b.select("household_id", *keep, sched.alias("sc")).select(
+        "household_id", *keep,
         F.posexplode(F.arrays_zip(F.col("sc.assets_pos").alias("assets_pos"),
                                   F.col("sc.debt_pos").alias("debt_pos"))).alias("year_offset", "v"),
     )
@@ -126,6 +127,7 @@ def net_worth_schedule(book: DataFrame, s: float = 0.5, start_year: int = 2026)
         F.col("v.debt_pos").alias("debt_pos"),
         (F.lit(0.0) - F.col("v.debt_pos")).alias("debt_neg"),
         (F.col("v.assets_pos") - F.col("v.debt_pos")).alias("net_worth"),
+        *keep,
     )
 
 
@@ -180,6 +182,21 @@ def labeled_scenarios(book: DataFrame, n_grid: int = 101, partitions: int | None
     ], F.col("best_split").alias("label"))
 
 
+def net_worth_trend(book: DataFrame, segments: DataFrame) -> DataFrame:
+    """Projected net worth under each household's baseline split, per segment, horizon band and year.
+
+    ``segments`` has one row per household with its ``segment``.  A household counts
+    in the years that its horizon reaches.
+    """
+    h = F.col("horizon_years")
+    band = F.when(h <= 5, "1-5").when(h <= 10, "6-10").when(h <= 20, "11-20").otherwise("21-60")
+    grouped = book.join(segments, "household_id", "left").withColumn("horizon_band", band)
+    years = net_worth_schedule(grouped, policy_threshold_col(), keep=("segment", "horizon_band"))
+    return years.groupBy("segment", "horizon_band", "year_offset").agg(
+        F.count("*").alias("households"), F.avg("assets_pos").alias("mean_assets"), F.avg("debt_pos").alias("mean_debt"),
+        F.avg("net_worth").alias("mean_net_worth"), F.avg((F.col("net_worth") < 0).cast("double")).alias("negative_share"))
+
+
 # ---- policies: functions of a book row returning an invested share ----
 
 def threshold_split(max_apr: Column, threshold: float = 0.10, low: float = 0.2, high: float = 0.6) -> Column:

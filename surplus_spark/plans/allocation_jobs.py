@@ -41,6 +41,28 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
     return training.quarantined_households(households, markets)
 
 
+def advice_refresh(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every household's invested share under the newest market reading, next to that under its own.
+
+    Only readings up to ``as_of`` count, if it is given.  Without any usable
+    reading there is no new advice and ``new_ratio`` is null.
+    """
+    readings = read_table(spark, root, "market_conditions").where("sp500_pe IS NOT NULL AND vix IS NOT NULL")
+    if as_of is not None:
+        readings = readings.where(F.col("observed_at") <= F.to_timestamp_ntz(F.lit(as_of)))
+    newest = readings.where("observed_at IS NOT NULL").orderBy(F.desc("observed_at"), F.desc("market_id")).first()
+    rows = load_training_rows(spark, root).dropna(subset=training.PROFILE_INPUTS).select(
+        F.col("row_id").alias("household_id"), *training.PROFILE_INPUTS,
+        F.when(F.col("quarantine_reason").isNull(), F.col("recommended_investment_ratio")).alias("old_ratio"))
+    now = {c: F.lit(newest[c] if newest else None).cast("double") for c in training.MARKET_INPUTS}
+    advised = allocation.with_rule_steps(rows.withColumns(now))
+    new = F.col("recommended_investment_ratio") if newest else F.lit(None).cast("double")
+    change = F.col("new_ratio") - F.col("old_ratio")
+    return advised.withColumn("new_ratio", new).select(
+        "household_id", F.lit(newest["market_id"] if newest else None).cast("long").alias("market_id"), "old_ratio", "new_ratio",
+        change.alias("change"), (change * F.col("monthly_discretionary")).alias("money_change"))
+
+
 def _steps(spark: SparkSession, root: str) -> DataFrame:
     rows = load_training_rows(spark, root)
     return rows.filter(F.col("quarantine_reason").isNull())

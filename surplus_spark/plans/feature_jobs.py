@@ -72,22 +72,30 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return with_split(stable_training_table(spark, root)).select("row_id", "split")
 
 
-def fit_ml_dataset(spark: SparkSession, root: str, approximate: bool = False):
-    """``(state, dataset)``: the fitted preprocessing and the model-ready rows."""
-    table = with_split(stable_training_table(spark, root))
+def fit_dataset(table: DataFrame, approximate: bool = False):
+    """``(state, dataset)``: the preprocessing fitted on a training table, and its model-ready rows."""
+    table = with_split(table)
     state = prep.preprocessing_pipeline(approximate).fit(table)
     return state, prep.model_columns(state.transform(table))
 
 
+def fit_ml_dataset(spark: SparkSession, root: str, approximate: bool = False):
+    return fit_dataset(stable_training_table(spark, root), approximate)
+
+
 def ml_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready rows: split, 33 robust-scaled features, 7 flags and the target."""
     return stored_ml_dataset(spark, root)[1]
 
 
 def stored_ml_dataset(spark: SparkSession, root: str, out_dir: str | None = None):
+    return store_dataset(spark, stable_training_table(spark, root), out_dir)
+
+
+def store_dataset(spark: SparkSession, table: DataFrame, out_dir: str | None = None):
     """``(state, data)``: the data set written by split, with its fitted state beside it, and read back."""
     out_dir = out_dir or new_work_dir(spark, "ml-dataset")
-    state, data = fit_ml_dataset(spark, root)
+    state, data = fit_dataset(table)
     data.write.partitionBy("split").parquet(f"{out_dir}/data")
     prep.save_state(state, f"{out_dir}/state")
     return state, spark.read.parquet(f"{out_dir}/data").select(*data.columns)

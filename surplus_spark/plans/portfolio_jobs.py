@@ -69,6 +69,14 @@ def net_worth_schedule(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.net_worth_schedule(load_book(spark, root), s=0.5, start_year=2026)
 
 
+def household_net_worth_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Projected net worth by year, per customer segment and horizon band."""
+    label = F.lower(F.trim("segment"))
+    segments = read_table(spark, root, "households", ["household_id", "segment"]).groupBy("household_id").agg(
+        F.max(label).alias("segment"))
+    return portfolio.net_worth_trend(load_book(spark, root), segments)
+
+
 def split_sweep(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.split_sweep(load_book(spark, root), 101, target_partitions(spark))
 

@@ -22,6 +22,7 @@ TABLE_COLUMNS = {
     "debt_accounts": ["debt_id", "household_id", "debt_type", "amount", "apr", "opened_at"],
     "debt_changes": ["change_id", "debt_id", "household_id", "op", "amount", "apr", "changed_at"],
     "advice_requests": ["request_id", "received_at", "sent_at", "household_id", "channel", "payload"],
+    "served_responses": ["response_id", "request_id", "served_at", "release", "status", "ratio"],
     "prediction_log": [
         "prediction_id", "household_id", "model_name", "model_version", "dataset", "fold",
         "actual_ratio", "raw_prediction", "scored_at",

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from surplus_spark.operators import preprocessing as prep
-from surplus_spark.plans import feature_jobs, model_jobs
+from surplus_spark.plans import allocation_jobs, feature_jobs, model_jobs
+from surplus_spark.sources.tables import read_table
 
 TARGET = prep.TARGET
 
@@ -111,3 +112,23 @@ def test_training_history_numbers_epochs_and_loss_falls(spark, sf01):
     assert rows[0].converged == (len(rows) < 2000)
     assert rows[-1].loss < rows[0].loss
     assert all(np.isfinite(r.loss) and np.isfinite(r.holdout_loss) for r in rows)
+
+
+def test_new_households_are_scored_from_saved_state(spark, sf01):
+    rows = {r.household_id: r for r in model_jobs.score_new_households(spark, sf01).collect()}
+    labels = {r.row_id: r[TARGET] for r in allocation_jobs.load_training_table(spark, sf01).collect()}
+    later = read_table(spark, sf01, "households").where("updated_at >= timestamp_ntz '2026-07-01'")
+    assert rows.keys() == {r.household_id for r in later.select("household_id").collect()} & labels.keys()
+    assert all(np.isfinite(r.raw_prediction) and 0 <= r.prediction <= 1 for r in rows.values())
+    r2, mae = _r2_mae([(labels[i], r.prediction) for i, r in rows.items()])
+    assert r2 >= 0.3 and mae <= 0.3
+
+
+def test_models_hold_up_without_the_rules_own_steps(spark, sf01):
+    rows = {(r.model_name, r.feature_set): r for r in model_jobs.feature_set_comparison(spark, sf01).collect()}
+    assert rows.keys() == {(m, s) for m in model_jobs.MODEL_NAMES for s in ("all", "reduced")}
+    assert {(r.feature_set, r.features) for r in rows.values()} == {("all", 40), ("reduced", 36)}
+    assert len({r.test_rows for r in rows.values()}) == 1
+    assert all(r.test_r2 >= 0.3 and r.test_mae <= 0.3 for r in rows.values())
+    with pytest.raises(ValueError):
+        model_jobs.feature_set_comparison(spark, sf01, ("no_such_feature",))
