@@ -27,11 +27,13 @@ def is_nan(c: Column) -> Column:
 
 
 def is_finite(c: Column) -> Column:
-    """True when ``c`` is a number that is neither NaN nor infinite (null gives false)."""
-    return F.coalesce(
-        c.isNotNull() & ~F.isnan(c) & (c != F.lit(POS_INF)) & (c != F.lit(NEG_INF)),
-        F.lit(False),
-    )
+    """True when ``c`` is a number that is neither NaN nor infinite (null gives false).
+
+    Spark orders NaN above infinity, so one comparison settles all cases.  ``c``
+    stands in it once, which keeps the code small that Spark generates for
+    conditions on many computed columns.
+    """
+    return F.coalesce(F.abs(c.cast("double")) < F.lit(POS_INF), F.lit(False))
 
 
 def is_missing(c: Column) -> Column:
