@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +28,7 @@ from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
 MEMO_WORDS = 800_000
-SLICE_TEXTS = 256
+SLICE_TEXTS = 4096
 LINE_WORDS = 100
 MARK = "\x01"
 BUCKET_ROWS = 5_000
@@ -65,22 +66,26 @@ class WordEncoder:
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(mark, "little")) * 4
         return [ids[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text, worked out slice by slice to bound what is in memory."""
-        encode = self._encode_words if self.by_word else self._ids
-        return [ids for i in range(0, len(texts), SLICE_TEXTS) for ids in encode(texts[i:i + SLICE_TEXTS])]
+        slices = (texts.slice(i, SLICE_TEXTS) for i in range(0, len(texts), SLICE_TEXTS))
+        return [ids for part in slices for ids in (self._encode_words(part) if self.by_word else self._ids(part.to_pylist()))]
 
-    def _encode_words(self, texts: list[str]) -> list[bytes]:
+    def _encode_words(self, texts: pa.StringArray) -> list[bytes]:
+        """Arrow splits the texts and joins the ids again; only the different words of a slice are looked up."""
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        words = [self._split(text) for text in texts]
-        found = [[*map(self.memo.get, line)] for line in words]
-        new = {word for line, ids in zip(words, found) if None in ids for word, known in zip(line, ids) if known is None}
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [word for word in words if word not in self.memo]
         if new:
-            listed = list(new)
-            self.memo.update(zip(listed, self._word_ids(listed)))
-            found = [[*map(self.memo.__getitem__, line)] if None in ids else ids for line, ids in zip(words, found)]
-        return [b"".join(ids) for ids in found]
+            self.memo.update(zip(new, self._word_ids(new)))
+        ids = pa.array(map(self.memo.__getitem__, words), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
+        joined = data.to_pybytes() if data else b""
+        return [joined[i:j] for i, j in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +117,7 @@ def cut_documents(
         step = 4 * capacity
         for batch in batches:
             rows, pieces, starts, lengths, parts = [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encoder.encode(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
