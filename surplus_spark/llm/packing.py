@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
-MEMO_WORDS = 800_000
-SLICE_TEXTS = 4096
+MEMO_WORDS = 250_000
+SLICE_TEXTS = 2048
 LINE_WORDS = 100
 MARK = "\x01"
 BUCKET_ROWS = 5_000
@@ -67,9 +67,8 @@ class WordEncoder:
         return [ids[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
-        """The ids of each text, worked out slice by slice to bound what is in memory."""
-        slices = (texts.slice(i, SLICE_TEXTS) for i in range(0, len(texts), SLICE_TEXTS))
-        return [ids for part in slices for ids in (self._encode_words(part) if self.by_word else self._ids(part.to_pylist()))]
+        """The ids of each text."""
+        return self._encode_words(texts) if self.by_word else self._ids(texts.to_pylist())
 
     def _encode_words(self, texts: pa.StringArray) -> list[bytes]:
         """Arrow splits the texts and joins the ids again; only the different words of a slice are looked up."""
@@ -115,7 +114,8 @@ def cut_documents(
         encoder = word_encoder(definition)
         end = np.uint32(end_id).tobytes()
         step = 4 * capacity
-        for batch in batches:
+        # Slices bound what is in memory beside the batch itself.
+        for batch in (b.slice(i, SLICE_TEXTS) for b in batches for i in range(0, b.num_rows, SLICE_TEXTS)):
             rows, pieces, starts, lengths, parts = [], [], [], [], []
             for row, ids in enumerate(encoder.encode(batch.column(1))):
                 ids += end
