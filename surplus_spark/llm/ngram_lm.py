@@ -1,35 +1,36 @@
 """An n-gram language model over words, trained and applied as Spark jobs.
 
-Counts are smoothed by absolute discounting with interpolation.  The model is an
-automaton: its states are word histories, an arc carries the log-probability of
-a word after a history, and a failure arc carries the weight of falling back to
-the next shorter history.  A text is scored in one pass from left to right that
-carries the state along.
-
-The vocabulary is unbounded and grows with the data, so it is never held in one
-place: documents are scored in blocks, and each block is joined with the counts
-of just the words in it.  Histories and their arcs are kept where they make up a
-given share of all tokens, which bounds their number whatever the size of the data.
+Probabilities are smoothed by absolute discounting with interpolation: a run of two
+or three words that occurs at least twice in training gets its count less a
+discount, and what that leaves of its history goes to the next shorter run.
+
+The model grows with the data, so it is never held in one place.  Documents are
+scored in blocks, and a block gets the counts of just the words and runs in it.
+It sends their keys, in order, to cells that hold a range of all keys each; a cell
+adds up what the blocks sent and answers every block in the order of its keys, so
+that no key travels back.  Keys are 64-bit hashes, evenly spread whatever the text.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from surplus_spark.session import new_work_dir
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 # The end of a text counts as a token; no word is empty.
 END = b""
 DISCOUNT = 0.75
+LEAST_RUN = 2
 SCORED = "doc_id {id}, learned boolean, n_tokens long, n_known long, base_score double, score double"
+SENT = "cell long, block long, keys binary, numbers binary"
+ANSWER = "block long, cell long, sums binary, first binary, words long, tokens double"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -37,177 +38,179 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-class BackoffAutomaton:
-    """States for histories of frequent words, arcs for the words after them, failure arcs for all others.
+class _WordKeys(dict):
+    """Odd keys of words, each worked out once."""
 
-    ``words`` maps each frequent word to its count, ``grams`` each kept run of two
-    or three of their ids (places in ``words``) to its count.  State 0 has no history.
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxh64_intdigest(word) | 1
+        return key
+
+
+def run_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Even keys of runs, from those of their histories and last words."""
+    mixed = history * np.uint64(0x9E3779B97F4A7C15) + word
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed ^ (mixed >> np.uint64(31))) & ~np.uint64(1)
+
+
+class Block:
+    """The words and runs of some texts.
+
+    ``keys`` has each different one once, in order.  ``one``, ``two`` and ``three``
+    are the places in it of the word at each token, and of the runs of two and
+    three that end there; ``has_two`` and ``has_three`` say where the text has them.
     """
 
-    def __init__(self, words: dict[bytes, int], grams: dict[tuple[int, ...], int], total: int, vocabulary: int) -> None:
-        self.ids = {word: i for i, word in enumerate(words)}
-        self.norm = total + vocabulary + 1
-        counts = list(words.values())
-        states = {(): 0}
-        by_history: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for gram, count in grams.items():
-            by_history.setdefault(gram[:-1], []).append((gram[-1], count))
-        for history in sorted(by_history, key=len):
-            states[history] = len(states)
-        self.fail, self.weight, self.to_root = [0], [0.0], [0.0]
-        self.arcs: dict[int, tuple[int, float]] = {}
-        for history, following in sorted(by_history.items(), key=lambda item: len(item[0])):
-            shorter = history[1:]
-            while shorter not in states:
-                shorter = shorter[1:]
-            seen = counts[history[0]] if len(history) == 1 else grams[history]
-            left = 1 - sum(count - DISCOUNT for _, count in following) / seen
-            self.fail.append(states[shorter])
-            self.weight.append(math.log10(left))
-            self.to_root.append(self.weight[-1] + self.to_root[states[shorter]])
-            for word, count in following:
-                lower = 10 ** self.log_probability(states[shorter], word, counts[word])
-                target = (*history, word)
-                while target not in states:
-                    target = target[1:]
-                p = (count - DISCOUNT) / seen + left * lower
-                self.arcs[states[history] * len(counts) + word] = (states[target], math.log10(p))
-        self.start = [states.get((i,), 0) for i in range(len(counts))]
-
-    def log_probability(self, state: int, word: int, count: int) -> float:
-        """Of a frequent word after the history of ``state``."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get(state * len(self.ids) + word)
-            if arc:
-                return total + arc[1]
-            total += self.weight[state]
-            state = self.fail[state]
-        return total + math.log10((count + 1) / self.norm)
-
-    def score(self, text: list[bytes], known: dict[bytes, int]) -> tuple[int, float, float]:
-        """Number of known tokens, and the log10 probability by single words and by the model."""
-        ids, arcs, size = self.ids, self.arcs, len(self.ids)
-        n_known, base, total, state = 0, 0.0, 0.0, 0
-        unseen = -math.log10(self.norm)
-        for token in text:
-            single = known.get(token)
-            if single is None:
-                single = unseen
-            else:
-                n_known += 1
-            base += single
-            word = ids.get(token)
-            if word is None:
-                total += self.to_root[state] + single
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                total += self.weight[state]
-                state = self.fail[state]
-            else:
-                total += single
-                state = self.start[word]
-        return n_known, base, total
-
-
-def frequent_runs(texts: DataFrame, ids: dict[bytes, int], least: float) -> dict[tuple[int, ...], int]:
-    """Runs of two and three frequent words that occur at least ``least`` times in the texts to learn from."""
-    size = len(ids) + 1
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter = Counter()
-
-        def rows() -> pd.DataFrame:
-            return pd.DataFrame({"run": list(held.keys()), "n": list(held.values())}, dtype="int64")
-
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                # 0 stands for any other word, and parts two texts.
-                found = [[0, *(ids.get(t, -1) + 1 for t in tokens(text))] for text in batch["text"].iloc[first:first + 256]]
-                word = np.array([i for text in found for i in text], np.int64)
-                two = np.where((word[:-1] > 0) & (word[1:] > 0), word[:-1] * size + word[1:], 0)
-                three = np.where((two[:-1] > 0) & (two[1:] > 0), two[:-1] * size + word[2:], 0)
-                for codes in (two, three):
-                    held.update(dict(zip(*(x.tolist() for x in np.unique(codes[codes > 0], return_counts=True)))))
-            if len(held) > 1_000_000:
-                yield rows()
-                held.clear()
-        if held:
-            yield rows()
-
-    counted = texts.where("learned").select("text").mapInPandas(count, "run long, n long")
-    kept = counted.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
-    grams = {}
-    for run, n in kept:
-        parts = [run // size // size - 1, run // size % size - 1, run % size - 1]
-        grams[tuple(parts if parts[0] >= 0 else parts[1:])] = n
-    return grams
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``block``, ``word`` and ``count``: for the words of each block, how often all texts to learn from have them.
-
-    ``first`` marks one row of each word.
+    def __init__(self, texts: pd.Series) -> None:
+        known, parts = _WordKeys(), []
+        for text in texts:
+            found = tokens(text)
+            parts.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
+        self.lengths = np.array([len(p) for p in parts], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        word = np.concatenate(parts)
+        place = np.arange(len(word)) - np.repeat(self.starts, self.lengths)
+        self.has_two, self.has_three = place > 0, place > 1
+        two = run_keys(np.roll(word, 1), word)
+        three = run_keys(np.roll(two, 1), word)
+        every = np.concatenate([word, two[self.has_two], three[self.has_three]])
+        self.keys, at = np.unique(every, return_inverse=True)
+        at = at.astype(np.int32)
+        self.one, self.two, self.three = at[:len(word)], np.zeros(len(word), np.int32), np.zeros(len(word), np.int32)
+        self.two[self.has_two] = at[len(word):len(word) + self.has_two.sum()]
+        self.three[self.has_three] = at[len(at) - self.has_three.sum():]
+
+    def steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For runs of two and of three: the tokens that end one, its place and that of its history."""
+        found = []
+        for has, run, history in ((self.has_two, self.two, self.one), (self.has_three, self.three, self.two)):
+            at = np.flatnonzero(has)
+            found.append((at, run[at], history[at - 1]))
+        return found
+
+    def learned(self, learns: np.ndarray) -> np.ndarray:
+        """How often the texts to learn from have each key."""
+        token = np.repeat(learns, self.lengths)
+        places = [self.one[token], self.two[token & self.has_two], self.three[token & self.has_three]]
+        return np.bincount(np.concatenate(places), minlength=len(self.keys)).astype(np.float64)
+
+    def histories(self, counts: np.ndarray) -> np.ndarray:
+        """Places of the keys that stand before a word here and may have runs in the model."""
+        before = np.zeros(len(self.keys), bool)
+        for _, _, history in self.steps():
+            before[history] = True
+        return np.flatnonzero(before & (counts >= LEAST_RUN))
+
+    def given(self, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """For each key, the discounted counts of the runs after it, of those that ``first`` marks."""
+        total = np.zeros(len(self.keys))
+        for _, run, history in self.steps():
+            different, at = np.unique(run, return_index=True)
+            kept = first[different] & (counts[different] >= LEAST_RUN)
+            total += np.bincount(history[at[kept]], counts[different[kept]] - DISCOUNT, len(total))
+        return total
+
+    def probabilities(self, counts: np.ndarray, given: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
+        """Of every token, by single words with add-one smoothing and by the model."""
+        single = (counts[self.one] + 1) / norm
+        model = single.copy()
+        for at, run, history in self.steps():
+            seen = np.maximum(counts[history], 1)
+            own = np.where(counts[run] >= LEAST_RUN, counts[run] - DISCOUNT, 0)
+            model[at] = own / seen + (1 - given[history] / seen) * model[at]
+        return single, model
+
+
+def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.DataFrame:
+    """One row per cell with the part of the ordered ``keys`` in its range."""
+    cell = (keys >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)
+    to, start = np.unique(cell, return_index=True)
+    ends = [*start[1:], len(keys)]
+    return pd.DataFrame({
+        "cell": to.astype(np.int64), "block": block, "keys": [keys[i:j].tobytes() for i, j in zip(start, ends)],
+        "numbers": [numbers[i:j].tobytes() for i, j in zip(start, ends)]})
+
+
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each block, the sums over all blocks of the numbers sent with its keys.
+
+    ``first`` marks each key in one block.  ``words`` and ``tokens`` count the
+    different words with a sum and add up their sums, once per cell.
     """
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        learned, other = Counter(), set()
-        for text, learns in zip(rows["text"], rows["learned"]):
-            (learned if learns else other).update(tokens(text))
-        words = [*learned, *other.difference(learned)]
-        return pd.DataFrame({"block": rows["block"].iloc[0], "word": words, "n": [learned.get(w, 0) for w in words]})
-
-    by_block = texts.groupBy("block").applyInPandas(count, "block long, word binary, n long")
-    same = Window.partitionBy("word")
-    return by_block.select(
-        "block", "word", F.sum("n").over(same).alias("count"), (F.row_number().over(same.orderBy("block")) == 1).alias("first"),
-    ).where(F.col("count") > 0)
-
-
-def score_documents(
-    docs: DataFrame, learns: Column, word_share: float = 2e-5, run_share: float = 5e-6,
-    id_col: str = "doc_id", text_col: str = "text",
-) -> DataFrame:
+    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
+    numbers = np.concatenate([np.frombuffer(n) for n in rows["numbers"]])
+    different, one, at = np.unique(keys, return_index=True, return_inverse=True)
+    sums = np.bincount(at, numbers, len(different))
+    first = np.zeros(len(keys), bool)
+    first[one] = True
+    ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
+    parts = list(zip([0, *ends[:-1]], ends))
+    word = (different & np.uint64(1)) > 0
+    once = np.arange(len(rows)) == 0
+    return pd.DataFrame({
+        "block": rows["block"], "cell": rows["cell"], "sums": [sums[at[i:j]].tobytes() for i, j in parts],
+        "first": [first[i:j].tobytes() for i, j in parts],
+        "words": once * int((sums[word] > 0).sum()), "tokens": once * sums[word].sum()})
+
+
+def _answer(rows: pd.DataFrame, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and marks of one step, in the order of the keys that were sent."""
+    own = rows[rows["step"] == step].sort_values("cell")
+    return np.frombuffer(b"".join(own["sums"])), np.frombuffer(b"".join(own["first"]), bool)
+
+
+def _summed(sent: DataFrame, step: int) -> DataFrame:
+    """The answers of all cells, written once."""
+    path = new_work_dir(sent.sparkSession, "run-counts")
+    sent.groupBy("cell").applyInPandas(add_up, ANSWER).write.parquet(path)
+    return sent.sparkSession.read.parquet(path).withColumn("step", F.lit(step))
+
+
+def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on the rows where ``learns`` holds, and score all rows.
 
     Per row: ``doc_id``, ``learned``, ``n_tokens`` (words and the end), ``n_known``
     (those seen in training), ``base_score`` (log10 probability by single words
     with add-one smoothing), ``score`` (the model's) and ``train_tokens``.  A null
     ``learns`` counts as false, and a null or empty text is its end alone.
-
-    Histories consist of words that make up ``word_share`` of the training tokens
-    or more, and runs of ``run_share`` or more, so at most ``1 / word_share`` words
-    and ``2 / run_share`` arcs are sent to the executors.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(learns, F.lit(False)).alias("learned"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    path = new_work_dir(spark, "word-counts")
-    word_counts(texts).write.parquet(path)
-    counts = spark.read.parquet(path)
-    vocabulary = counts.where("first").select("word", "count")
-    total, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(word): n for word, n in vocabulary.where(F.col("count") >= max(word_share * total, 2)).collect()}
-    ids = {word: i for i, word in enumerate(frequent)}
-    automaton = BackoffAutomaton(frequent, frequent_runs(texts, ids, max(run_share * total, 2)), total, different)
-
-    def score(rows: pd.DataFrame, slice_: pd.DataFrame) -> pd.DataFrame:
-        single = np.log10((slice_["count"].to_numpy(np.float64) + 1) / automaton.norm)
-        known = dict(zip(slice_["word"], single.tolist()))
-        scored = []
-        for id_, text, learned in zip(rows["doc_id"], rows["text"], rows["learned"]):
-            found = tokens(text)
-            scored.append((id_, learned, len(found), *automaton.score(found, known)))
-        return pd.DataFrame(scored, columns=["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
-    slices = counts.select("block", "word", "count").groupBy("block")
-    scored = texts.groupBy("block").cogroup(slices).applyInPandas(score, SCORED.format(id=texts.schema["doc_id"].dataType.simpleString()))
-    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
+    def send_counts(rows: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows["text"])
+        return dealt(rows["block"].iloc[0], block.keys, block.learned(rows["learned"].to_numpy(bool)), blocks)
+
+    def send_given(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows["text"])
+        counts, first = _answer(answers, 1)
+        # A history of a run in the model is as frequent as the run, so none is left out here.
+        at = block.histories(counts)
+        return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], blocks)
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows["text"])
+        counts, _ = _answer(answers, 1)
+        given = np.zeros(len(counts))
+        given[block.histories(counts)] = _answer(answers, 2)[0]
+        single, model = block.probabilities(counts, given, norm)
+        return pd.DataFrame({
+            "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((counts[block.one] > 0).astype(np.int64), block.starts),
+            "base_score": np.add.reduceat(np.log10(single), block.starts),
+            "score": np.add.reduceat(np.log10(model), block.starts)})
+
+    def with_answers(answers: DataFrame, use: Callable, schema: str) -> DataFrame:
+        slices = answers.select("block", "step", "cell", "sums", "first").groupBy("block")
+        return texts.groupBy("block").cogroup(slices).applyInPandas(use, schema)
+
+    counts = _summed(texts.groupBy("block").applyInPandas(send_counts, SENT), 1)
+    different, total = counts.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+    norm = total + different + 1
+    given = _summed(with_answers(counts, send_given, SENT), 2)
+    scored = with_answers(counts.unionByName(given), score, SCORED.format(id=texts.schema["doc_id"].dataType.simpleString()))
+    return scored.withColumn("train_tokens", F.lit(int(total)).cast("long"))
