@@ -31,6 +31,11 @@ def line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.struct(F.xxhash64(trimmed).alias("a"), F.xxhash64(F.lit(1), trimmed).alias("b")))
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """What tells rows apart, also those without an id or with the same one; rows without an id come last."""
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def boilerplate_lines(found: DataFrame, least_sites: int) -> DataFrame:
     """Keys of the lines in ``found`` (``key``, ``site``, ``row``) that stand on ``least_sites`` sites, and their first row.
 
@@ -54,12 +59,14 @@ def remove_boilerplate(
 
     All rows and columns stay; a document may end up with an empty text.  Lines
     are compared without the white space around them, blank lines always stay,
-    and a null text stays null.  Repeated rows are treated alike.  Of rows
-    without an id, none is ever the first to have a line.
+    and a null text stays null.  Rows with the same id and text are treated
+    alike.  A row without an id is the first to have a line only if no row with an
+    id has it.
     """
     removed = free_name(docs, "lines_removed")
     key, position, first = "key", "position", "first_row"
-    placed = docs.select(F.col(id_col).alias("row"), F.col(site_col).cast("string").alias("site"),
+    row = row_key(F.col(id_col), F.col(text_col))
+    placed = docs.select(row.alias("row"), F.col(site_col).cast("string").alias("site"),
                          F.posexplode(F.transform(lines(F.col(text_col)), line_key)).alias(position, key))
     path = new_work_dir(docs.sparkSession, "lines")
     placed.where(F.col(key).isNotNull()).write.parquet(path)
@@ -69,8 +76,8 @@ def remove_boilerplate(
     frequent = placed.join(frequent, key, "left_semi").checkpoint()
     goes = frequent.join(boilerplate_lines(frequent, least_sites), key).where(~F.col("row").eqNullSafe(F.col(first)))
     dropped = free_name(docs, "dropped")
-    drops = goes.groupBy(F.col("row").alias(dropped + "_id")).agg(F.collect_set(position).alias(dropped))
-    joined = docs.join(drops, F.col(id_col).eqNullSafe(F.col(dropped + "_id")), "left")
+    drops = goes.groupBy(F.col("row").alias(dropped + "_row")).agg(F.collect_set(position).alias(dropped))
+    joined = docs.join(drops, row.eqNullSafe(F.col(dropped + "_row")), "left")
     kept = F.filter(lines(F.col(text_col)), lambda line, i: ~F.array_contains(F.col(dropped), i))
     return joined.select(
         *[F.when(F.col(dropped).isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c)
