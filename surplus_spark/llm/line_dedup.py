@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines that spread over many sites.
+"""Removal of boilerplate lines that spread over many sites, and of repeated passages.
 
 Each different line gets a HyperLogLog sketch of the sites it stands on; partial
 sketches merge in the aggregation, so a line on millions of pages costs no more
@@ -6,6 +6,9 @@ than one on two.  A sketch settles lines far from the threshold; the few whose
 estimate lies within its error are counted exactly.  A line found on enough
 sites is boilerplate: it stays in the document with the smallest id that has it
 and goes from all others, so nothing that was written is lost altogether.
+
+Short lines repeat by chance, long ones don't: a line of over 50 words is a
+repeated passage as soon as a second document has it, on whatever site.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from surplus_spark.session import new_work_dir
 SKETCH_BITS = 9
 # Four standard errors of a sketch with 2 ** SKETCH_BITS registers.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+PASSAGE_WORDS = 50
 
 
 def lines(text: Column) -> Column:
@@ -26,9 +30,12 @@ def lines(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """128 bits of a line without the white space around it; null for a blank line."""
+    """128 bits of a line without the white space around it, and whether it is a passage; null for a blank line."""
     trimmed = F.btrim(line, F.lit(SPACES))
-    return F.when(trimmed != "", F.struct(F.xxhash64(trimmed).alias("a"), F.xxhash64(F.lit(1), trimmed).alias("b")))
+    # So many words have at least a letter and a space each, which settles short lines.
+    passage = (F.length(trimmed) > 2 * PASSAGE_WORDS) & (F.regexp_count(trimmed, F.lit(r"[\x20\x09-\x0D]+")) >= PASSAGE_WORDS)
+    return F.when(trimmed != "", F.struct(
+        F.xxhash64(trimmed).alias("a"), F.xxhash64(F.lit(1), trimmed).alias("b"), passage.alias("passage")))
 
 
 def row_key(id_: Column, text: Column) -> Column:
@@ -55,7 +62,7 @@ def boilerplate_lines(found: DataFrame, least_sites: int) -> DataFrame:
 def remove_boilerplate(
     docs: DataFrame, least_sites: int = 8, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
 ) -> DataFrame:
-    """``docs`` without boilerplate lines; ``lines_removed`` says how many each document lost.
+    """``docs`` without boilerplate lines and repeated passages; ``lines_removed`` says how many each document lost.
 
     All rows and columns stay; a document may end up with an empty text.  Lines
     are compared without the white space around them, blank lines always stay,
@@ -72,9 +79,12 @@ def remove_boilerplate(
     placed.where(F.col(key).isNotNull()).write.parquet(path)
     placed = docs.sparkSession.read.parquet(path)
     # A line on that many sites occurs at least as often, which a plain count settles for most lines.
-    frequent = placed.groupBy(key).count().where(F.col("count") >= least_sites).select(key)
+    passage = F.col(f"{key}.passage")
+    frequent = placed.groupBy(key).count().where(F.col("count") >= F.when(passage, 2).otherwise(least_sites)).select(key)
     frequent = placed.join(frequent, key, "left_semi").checkpoint()
-    goes = frequent.join(boilerplate_lines(frequent, least_sites), key).where(~F.col("row").eqNullSafe(F.col(first)))
+    passages = frequent.where(passage).groupBy(key).agg(F.min("row").alias(first))
+    shared = boilerplate_lines(frequent.where(~passage), least_sites).unionByName(passages)
+    goes = frequent.join(shared, key).where(~F.col("row").eqNullSafe(F.col(first)))
     dropped = free_name(docs, "dropped")
     drops = goes.groupBy(F.col("row").alias(dropped + "_row")).agg(F.collect_set(position).alias(dropped))
     joined = docs.join(drops, row.eqNullSafe(F.col(dropped + "_row")), "left")
