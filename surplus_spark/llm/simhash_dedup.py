@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from surplus_spark.llm import bits
 from surplus_spark.llm.components import connected_components
+from surplus_spark.llm.text import free_name
 
 HASH_SEED = 42
 CHUNK = 1 << 16
@@ -199,6 +200,23 @@ def near_links(nodes: DataFrame, radius: int = 4, blocks: int = 6, cell_rows: in
     return sorted_.mapInPandas(_links(radius), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, blocks: int, id_col: str, text_col: str) -> DataFrame:
+    """``row`` (id and hash of the text), ``fingerprint`` and ``first``, the smallest ``row`` of its group, for every row."""
+    printed = docs.select(
+        _row(id_col, text_col).alias("row"), shingle_fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
+    own = printed.where(F.col("row.doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("row").alias("first"))
+    nodes = own.select(F.col("fingerprint").alias("node"), "fingerprint")
+    component = connected_components(near_links(nodes, radius, blocks)).withColumnRenamed("node", "fingerprint")
+    named = own.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    first = named.groupBy("component").agg(F.min("first").alias("first"))
+    return printed.join(named.select("fingerprint", "component").join(first, "component"), "fingerprint", "left").select(
+        "row", "fingerprint", F.when(F.col("row.doc_id").isNotNull(), F.col("first")).alias("first"))
+
+
+def _row(id_col: str, text_col: str) -> Column:
+    return F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int = 6, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -209,21 +227,19 @@ def near_duplicate_groups(
     all have fingerprint 0 and are linked like any others.  Rows without an id
     take part in no link and have a null ``component_id``.
     """
-    printed = docs.select(
-        F.col(id_col).alias("doc_id"), shingle_fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
-    nodes = printed.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    component = connected_components(near_links(nodes, radius, blocks))
-    named = nodes.join(component, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("_component"))
-    return printed.join(named, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("_component")).alias("component_id"))
+    return _grouped(docs, shingle, radius, blocks, id_col, text_col).select(
+        "row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id.
 
-    Repeated rows with one id count as one.  Rows without an id stay as they are.
+    Repeated rows with one id and text count as one; different texts with one id
+    are told apart.  Rows without an id stay as they are.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col=id_col, text_col=text_col)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(others, id_col, "left_anti").dropDuplicates([id_col])
+    row = free_name(docs, "row")
+    groups = _grouped(docs, shingle, radius, 6, id_col, text_col)
+    others = groups.where(F.col("row") != F.col("first")).select(F.col("row").alias(row)).distinct()
+    named = docs.where(F.col(id_col).isNotNull()).withColumn(row, _row(id_col, text_col))
+    named = named.join(others, row, "left_anti").dropDuplicates([row])
     return named.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
