@@ -21,10 +21,15 @@ from surplus_spark.llm.text import free_name
 ROUNDS = 10
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-CREDENTIAL = r"""\bAKIA[0-9A-Z]{16}\b|\b(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{8,}"""
+SECRET_NAME = r"""(?:\b|(?<=_))(?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
+CREDENTIAL = rf"""\bAKIA[0-9A-Z]{{16}}\b|{SECRET_NAME}[^\s"',;]{{8,}}"""
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-]|\.\d)"
 SSN = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3}[ .-]?\d{4}(?![\w-]|\.\d)"
+# With an area code and seven digits; international, 8 to 15 digits in any groups; national, 9 to 11 digits from
+# 0 on in any groups; and nine digits from 6 to 9 on in groups of two or three.
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3}[ .-]?\d{4}"
+         r"|\+[1-9](?:[ ./()-]{0,2}\d){7,14}|0[1-9](?:[ ./-]?\d){7,9}"
+         r"|[6-9]\d\d(?:(?:[ .-]\d{3}){2}|(?:[ .-]\d\d){3}))(?![\w-]|\.\d)")
 IP = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ANY = "|".join((EMAIL, CREDENTIAL, DATE, SSN, IP, CARD, PHONE))
@@ -157,7 +162,7 @@ def email(value: Column, key: str) -> Column:
 
 def credential(value: Column, key: str) -> Column:
     """The name in front stays; the secret becomes hexadecimal digits, for an access key after its fixed first letters."""
-    name = F.regexp_extract(value, r"""^(AKIA|\w[\w-]*\s*[=:]\s*["']?)""", 1)
+    name = F.regexp_extract(value, r"""^(AKIA|\w[\w-]*["']?\s*[=:]\s*["']?)""", 1)
     secret = F.substr(value, F.length(name) + 1)
     new = F.substr(F.concat(hashed(secret, key), hashed(F.concat(secret, F.lit("+")), key)), F.lit(1), F.length(secret))
     return F.concat(name, F.when(name == "AKIA", F.upper(new)).otherwise(new))
