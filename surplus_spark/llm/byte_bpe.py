@@ -210,7 +210,8 @@ def encode(text: Column, bpe: ByteBpe) -> Column:
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(encoded), "<i4"))
 
-    return run(F.coalesce(text, F.lit("")))
+    # Else every column that is worked out from the ids encodes the text again.
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def by_list(ids: pa.Array, function: Callable[[list[int]], bytes | str]) -> list[bytes | str | None]:

@@ -12,7 +12,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surplus_spark.llm import bits, byte_bpe, license_scan, line_dedup, line_quality, ngram_lm, packing, pseudonyms, simhash_dedup, warc
+from surplus_spark.llm import (bits, byte_bpe, license_scan, line_dedup, line_quality, ngram_lm, packing, pseudonyms, ranked_search,
+                               simhash_dedup, substring_dedup, token_alignment, warc)
 from surplus_spark.session import new_work_dir
 from surplus_spark.sources.tables import read_table
 
@@ -89,3 +90,21 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates that it belongs to."""
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, root, "documents", ["doc_id", "text"]))
     return groups.select("doc_id", bits.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, scored by how often they do in all documents."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return token_alignment.align_documents(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of every document and a checksum of what is left without passages of earlier documents."""
+    kept = substring_dedup.remove_substrings(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(
+        read_table(spark, root, "documents", ["doc_id", "text"]), read_table(spark, root, "benchmark", ["item_id", "text"]))
