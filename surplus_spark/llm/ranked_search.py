@@ -6,7 +6,8 @@ table over each list that gives the largest impact between any two places at onc
 The sum of the largest impacts bounds every score in an interval of documents.  The
 search always takes up the interval with the best bound, scores the document with
 the largest impact in it, and splits the interval there, until no interval can still
-reach the best ``k``.  The best of all shards are then ranked together.
+reach the best ``k``.  A short interval is scored as a whole.  The best of all shards
+are then ranked together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
 SHARD_DOCS = 1 << 14
+SHORT = 512
 QUERY_CHARS = 2_000_000
 # Score constants: scale of an impact, saturation of the term frequency, and share of the length norm in percent.
 SCALE, SATURATION, NORM = 10**9, 8, 90
@@ -91,14 +93,19 @@ class Shard:
                 if -total < found[0][0]:
                     break
                 continue
-            score = 0
+            short = end - start <= SHORT
+            first, last = (start, end) if short else (at, at + 1)
+            scores = np.zeros(last - first, np.int64)
             for docs, impacts, _ in lists:
-                place = int(np.searchsorted(docs, at))
-                if place < len(docs) and docs[place] == at:
-                    score += int(impacts[place])
-            heapq.heappush(found, (score, -at))
-            if len(found) > k:
-                heapq.heappop(found)
+                i, j = np.searchsorted(docs, (first, last))
+                scores[docs[i:j] - first] += impacts[i:j]
+            for place in np.argsort(-scores, kind="stable")[:k].tolist():
+                if scores[place]:
+                    heapq.heappush(found, (int(scores[place]), -first - place))
+                    if len(found) > k:
+                        heapq.heappop(found)
+            if short:
+                continue
             bound(start, at)
             bound(at + 1, end)
         return [(score, -doc) for score, doc in sorted(found, reverse=True)]

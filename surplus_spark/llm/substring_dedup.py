@@ -14,7 +14,7 @@ tasks; each document's runs are sent to the shards that can match them instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,17 @@ ANCHOR_WORDS = 4
 # An anchor in more documents than this is a shard of its own, so that no shard gets all copies of a popular text.
 POPULAR = 200
 SLICE_ROWS = 1000
+MEMO_WORDS = 300_000
 RUNS = "shard bigint, doc_id {id}, row bigint, start int, end int, words binary"
 SPANS = "doc_id {id}, row bigint, start int, end int"
 
 
 class WordKeys(dict):
-    """Hashes of words, each worked out once."""
+    """Hashes of words, each worked out once while there is room."""
 
     def __missing__(self, word: bytes) -> int:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
         self[word] = key = xxh64_intdigest(word)
         return key
 
@@ -145,8 +148,9 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _anchor_rows(texts: DataFrame, least: int, id_type: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = WordKeys()
         for batch in in_slices(batches):
-            found = [np.unique(a) for a in anchors(split_texts(batch.column(1)), least, WordKeys())]
+            found = [np.unique(a) for a in anchors(split_texts(batch.column(1)), least, keys)]
             rows = np.repeat(np.arange(len(found)), [len(a) for a in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), batch.column(0).take(pa.array(rows))], names=["anchor", "doc_id"])
@@ -154,19 +158,20 @@ def _anchor_rows(texts: DataFrame, least: int, id_type: str) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, f"anchor bigint, doc_id {id_type}")
 
 
-def _shared_runs(least: int):
+def _shared_runs(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per document the runs whose anchors other documents have, for the shards of these anchors.
 
     Of equal runs in a slice only that of the smallest id is sent; the others repeat it, and go on as spans without words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = WordKeys()
         for batch in in_slices(batches):
             ids, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             shared = batch.column(3)
             texts = split_texts(batch.column(2))
             found: list[tuple] = []
             first: dict[tuple[int, bytes], object] = {}
-            for i, (words, own) in enumerate(zip(texts, anchors(texts, least, WordKeys()))):
+            for i, (words, own) in enumerate(zip(texts, anchors(texts, least, keys))):
                 if not len(own) or not shared[i].is_valid:
                     continue
                 known, shard = (shared[i].values.field(k).to_numpy() for k in (0, 1))
@@ -192,7 +197,7 @@ def _shared_runs(least: int):
     return run
 
 
-def _repeated(least: int):
+def _repeated(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Spans of runs that occur in documents with a smaller id, for runs ordered by shard and id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = doc = None
@@ -268,7 +273,7 @@ def remove_substrings(docs: DataFrame, least: int = 13, id_col: str = "doc_id",
     """
     if least < ANCHOR_WORDS:
         raise ValueError(f"a passage needs at least {ANCHOR_WORDS} words")
-    texts = id_and_text(docs, id_col, text_col).select("doc_id", F.xxhash64("text").alias("row"), "text")
+    texts = id_and_text(docs, id_col, text_col).select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     spans = repeated_spans(texts, least).groupBy("doc_id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
     own = F.filter("spans", lambda span: span["row"] == F.col("row"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

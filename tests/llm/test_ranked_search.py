@@ -51,6 +51,8 @@ def test_search_finds_the_best_documents(spark, monkeypatch):
     items = [(i, " ".join(pick.choices(words, k=pick.randrange(1, 12)))) for i in range(25)]
     items += [(50, None), (51, ""), (52, "unknown"), (53, "w1"), (53, "W2, w2"), (None, "w3 é")]
     assert compare(spark, docs, items)
+    monkeypatch.setattr(ranked_search, "SHORT", 4)
+    compare(spark, docs, items)
     monkeypatch.setattr(ranked_search, "SHARD_DOCS", 20)
     monkeypatch.setattr(ranked_search, "QUERY_CHARS", 400)
     assert compare(spark, docs, items, k=3)
@@ -67,3 +69,16 @@ def test_sparse_table_finds_the_first_largest_value():
     for i in range(len(values)):
         for j in range(i + 1, len(values) + 1):
             assert table.largest(i, j) == i + int(values[i:j].argmax())
+
+
+def test_intervals_are_split_without_losing_documents(monkeypatch):
+    pick = random.Random(13)
+    for short in (0, 1, 7):
+        monkeypatch.setattr(ranked_search, "SHORT", short)
+        for _ in range(40):
+            postings = sorted({(pick.randrange(5), pick.randrange(60)) for _ in range(120)})
+            impact = np.array([pick.randrange(1, 6) for _ in postings])
+            term, doc = (np.array(column) for column in zip(*postings))
+            scores = np.bincount(doc, impact, 60).astype(int)
+            expected = sorted(((-n, d) for d, n in enumerate(scores.tolist()) if n))[:4]
+            assert ranked_search.Shard(doc, term, impact, 60).best(list(range(5)), 4) == [(-n, d) for n, d in expected]
