@@ -49,7 +49,7 @@ def debt_rollup(book: DataFrame) -> DataFrame:
     return book.select("household_id", rollup_struct(F.col("debts")).alias("r")).select("household_id", "r.*")
 
 
-def _features_from(book: DataFrame) -> DataFrame:
+def with_features(book: DataFrame) -> DataFrame:
     inf = F.lit(float("inf"))
     assets = F.col("equity_value") + F.col("property_value")
     with_rollup = book.withColumn("r", rollup_struct(F.col("debts")))
@@ -67,7 +67,7 @@ def _features_from(book: DataFrame) -> DataFrame:
 
 def scenario_features(book: DataFrame) -> DataFrame:
     """Thirteen planning features per household."""
-    f = _features_from(book)
+    f = with_features(book)
     return f.select("household_id", *[
         F.col("horizon_years_d").alias("horizon_years") if c == "horizon_years" else F.col(c)
         for c in SCENARIO_FEATURE_COLUMNS
@@ -131,6 +131,22 @@ def net_worth_schedule(book: DataFrame, s: float | Column = 0.5, start_year: int
     )
 
 
+def debt_payoffs(book: DataFrame, start_year: int = 2026, share: Column | None = None) -> DataFrame:
+    """One row per debt: the year that clears it, its balance at the horizon, and the interest added until then.
+
+    ``payoff_year`` is null for a debt that outlasts the horizon.  ``share`` is the
+    invested share of the surplus, by default the baseline policy's.
+    """
+    b = _sorted(book)
+    payoffs = P.payoffs(F.col("_bal"), F.col("_aprs"), F.col("horizon_years"), F.col("monthly_extra"),
+                        policy_threshold_col() if share is None else share)
+    rows = b.select("household_id", F.inline(F.arrays_zip(
+        F.transform("_sorted", lambda d: d["debt_id"]).alias("debt_id"), payoffs["year"].alias("years"),
+        payoffs["bal"].alias("final_balance"), payoffs["interest"].alias("total_interest"))))
+    return rows.select("household_id", "debt_id", (F.lit(start_year) + F.col("years")).cast("int").alias("payoff_year"),
+                       "final_balance", "total_interest")
+
+
 def spread(book: DataFrame, partitions: int | None) -> DataFrame:
     """Spreads the book over ``partitions`` tasks for the CPU-bound folds.
 
@@ -158,14 +174,13 @@ def split_sweep(book: DataFrame, n_grid: int = 101, partitions: int | None = Non
         F.col("v.split").alias("split"), F.col("v.final_worth").alias("final_worth"))
 
 
-def with_best_split(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
-    """Adds ``best_split`` and ``best_worth``: the first grid point of largest final worth."""
-    g = with_grid_worths(book, n_grid, partitions)
-    best = P.argmax_first(F.col("_worths"))
-    return g.withColumn("_best", best).withColumns({
-        "best_split": F.col("_grid")[F.col("_best.index")],
-        "best_worth": F.col("_best.value"),
-    }).drop("_best")
+def with_best_split(book: DataFrame, n_grid: int = 101, partitions: int | None = None,
+                    keep: tuple[str, ...] = ("household_id",)) -> DataFrame:
+    """The columns of ``book`` in ``keep``, what a projection needs, and ``best_split`` and ``best_worth``:
+    the first grid point of largest final worth."""
+    b = _sorted(spread(book, partitions))
+    scalars = [c for c in P.SCALARS if c not in keep]
+    return P.add_best_splits(b.select(*keep, *scalars, "_bal", "_aprs"), n_grid, {"best": ("_bal", "_aprs")})
 
 
 def optimal_split(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
@@ -174,12 +189,9 @@ def optimal_split(book: DataFrame, n_grid: int = 101, partitions: int | None = N
 
 def labeled_scenarios(book: DataFrame, n_grid: int = 101, partitions: int | None = None) -> DataFrame:
     """Scenario features labelled with the best split, computed on the same rows (no join)."""
-    best = with_best_split(book, n_grid, partitions).drop("_sorted", "_bal", "_aprs", "_grid", "_worths")
-    f = _features_from(best)
-    return f.select("household_id", *[
-        F.col("horizon_years_d").alias("horizon_years") if c == "horizon_years" else F.col(c)
-        for c in SCENARIO_FEATURE_COLUMNS
-    ], F.col("best_split").alias("label"))
+    features = with_features(book).withColumn("horizon_years", F.col("horizon_years_d"))
+    best = with_best_split(features, n_grid, partitions, ("household_id", *SCENARIO_FEATURE_COLUMNS))
+    return best.select("household_id", *SCENARIO_FEATURE_COLUMNS, F.col("best_split").alias("label"))
 
 
 def net_worth_trend(book: DataFrame, segments: DataFrame) -> DataFrame:
@@ -242,6 +254,12 @@ def policy_split(book: DataFrame, policy: str) -> DataFrame:
     return book.select("household_id", POLICIES[policy]().alias("split"))
 
 
+def reached_share(worth: Column, best: Column) -> Column:
+    """The share of the best final worth that a split reaches, between 0 and 1."""
+    share = F.when(best != 0, worth / best).otherwise(F.lit(1.0))
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0 + 1e-9))
+
+
 def policy_efficiency(book: DataFrame, policies: dict[str, Column] | None = None, n_grid: int = 101,
                       partitions: int | None = None) -> DataFrame:
     """Mean share of the best final net worth each policy reaches.
@@ -253,19 +271,16 @@ def policy_efficiency(book: DataFrame, policies: dict[str, Column] | None = None
     """
     if policies is None:
         policies = {name: make() for name, make in POLICIES.items()}
-    best = with_best_split(book, n_grid, partitions)
     names = list(policies)
-    scored = best.withColumns({
-        f"_s{i}": P.clip_split(policies[n]) for i, n in enumerate(names)
-    })
-    scored = scored.withColumns({f"_w{i}": _worth(F.col(f"_s{i}")) for i in range(len(names))})
+    shares = {f"_w{i}": f"_s{i}" for i in range(len(names))}
+    split = book.withColumns({f"_s{i}": P.clip_split(policies[n]) for i, n in enumerate(names)})
+    scored = P.add_worths(with_best_split(split, n_grid, partitions, ("household_id", *shares.values())), shares)
     per_policy = [
         F.struct(F.lit(n).alias("policy"), F.col(f"_w{i}").alias("worth")) for i, n in enumerate(names)
     ] + [F.struct(F.lit("optimal").alias("policy"), F.col("best_worth").alias("worth"))]
     long = scored.select("best_worth", F.explode(F.array(*per_policy)).alias("p")).select(
         "best_worth", "p.policy", "p.worth")
-    eff = F.when(F.col("best_worth") != 0, F.col("worth") / F.col("best_worth")).otherwise(F.lit(1.0))
-    eff = F.least(F.greatest(eff, F.lit(0.0)), F.lit(1.0 + 1e-9))
+    eff = reached_share(F.col("worth"), F.col("best_worth"))
     return long.groupBy("policy").agg(
         F.count(F.lit(1)).alias("households"),
         F.avg(eff).alias("efficiency"),
@@ -300,30 +315,18 @@ def rate_sensitivity(book: DataFrame, shocks=DEFAULT_SHOCKS, n_grid: int = 101,
     """Best split and worth when every debt rate shifts by each shock, with the
     change against the unshocked best.  The zero shock is always computed."""
     shocks = [float(x) for x in shocks]
-    all_shocks = sorted(set(shocks) | {0.0})
+    outs = {shock: f"_r{i}" for i, shock in enumerate(sorted({*shocks, 0.0}))}
     b = spread(book, partitions)
-    grid = P.split_grid(n_grid)
-    b = b.withColumn("_grid", grid)
-    outs = {}
-    for i, shock in enumerate(all_shocks):
-        shifted = F.transform(F.col("debts"), _shift_rates(shock))
-        b = b.withColumn(f"_sd{i}", P.avalanche_order(shifted)).withColumns({
-            f"_b{i}": P.balances_of(F.col(f"_sd{i}")), f"_a{i}": P.aprs_of(F.col(f"_sd{i}"))}).drop(f"_sd{i}")
-        outs[shock] = i
-    b = P.add_grid_worths(b, n_grid, tuple((f"_w{i}", f"_b{i}", f"_a{i}") for i in outs.values()))
-    b = b.withColumns({f"_best{i}": P.argmax_first(F.col(f"_w{i}")) for i in outs.values()})
-    zero = outs[0.0]
-    rows = F.array(*[
-        F.struct(
-            F.lit(shock).alias("shock"),
-            F.col("_grid")[F.col(f"_best{outs[shock]}.index")].alias("best_split"),
-            F.col(f"_best{outs[shock]}.value").alias("best_worth"),
-        ) for shock in shocks
-    ])
-    base_split = F.col("_grid")[F.col(f"_best{zero}.index")]
-    base_worth = F.col(f"_best{zero}.value")
-    return b.select("household_id", base_split.alias("_bs"), base_worth.alias("_bw"),
-                    F.explode(rows).alias("r")).select(
+    arrays = []
+    for shock, out in outs.items():
+        shifted = P.avalanche_order(F.transform(F.col("debts"), _shift_rates(shock)))
+        arrays += [P.balances_of(shifted).alias(f"{out}_bal"), P.aprs_of(shifted).alias(f"{out}_aprs")]
+    b = P.add_best_splits(b.select("household_id", *P.SCALARS, *arrays), n_grid,
+                          {out: (f"{out}_bal", f"{out}_aprs") for out in outs.values()})
+    rows = F.array(*[F.struct(F.lit(shock).alias("shock"), F.col(f"{outs[shock]}_split").alias("best_split"),
+                              F.col(f"{outs[shock]}_worth").alias("best_worth")) for shock in shocks])
+    base = outs[0.0]
+    return b.select("household_id", F.col(f"{base}_split").alias("_bs"), F.col(f"{base}_worth").alias("_bw"), F.explode(rows).alias("r")).select(
         "household_id", "r.shock", "r.best_split", "r.best_worth",
         (F.col("r.best_split") - F.col("_bs")).alias("delta_split"),
         (F.col("r.best_worth") - F.col("_bw")).alias("delta_worth"),

@@ -26,7 +26,10 @@ tie-break key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -154,6 +157,28 @@ def schedule(balances: Column, aprs: Column, equity: Column, prop: Column,
                        lambda st: F.struct(st["assets"].alias("assets_pos"), st["debt"].alias("debt_pos")))
 
 
+def payoffs(balances: Column, aprs: Column, horizon: Column, monthly_extra: Column, s: Column) -> Column:
+    """``struct(bal, interest, year)`` of arrays, one element per debt: the balance at the end of the
+    horizon, the interest added up to then, and the first year offset with a balance of 0 (null if none)."""
+    _, to_debt = _contributions(monthly_extra, s)
+
+    def cleared(bal: Column, year: Column) -> Column:
+        return F.transform(bal, lambda b: F.when(b == 0, year))
+
+    init = F.struct(balances.alias("bal"), F.transform(balances, lambda _: F.lit(0.0)).alias("interest"),
+                    cleared(balances, F.lit(0)).alias("year"))
+
+    def step(st: Column, year: Column) -> Column:
+        grown = grow_balances(st["bal"], aprs)
+        added = F.zip_with(grown, st["bal"], lambda g, b: g - b)
+        left = pay_down(grown, to_debt)["out"]
+        return F.struct(
+            left.alias("bal"), F.zip_with(st["interest"], added, lambda i, a: i + a).alias("interest"),
+            F.zip_with(st["year"], cleared(left, year), lambda known, new: F.coalesce(known, new)).alias("year"))
+
+    return F.aggregate(_years(horizon), init, step)
+
+
 def split_grid(n_grid: int) -> Column:
     """Candidate shares ``i * (1 / (n_grid - 1))`` for ``i = 0..n_grid-1``, as a product."""
     step = 1.0 / (n_grid - 1) if n_grid > 1 else 0.0
@@ -252,39 +277,88 @@ def _chunks(sizes: np.ndarray, n_grid: int):
             yield int(n), rows[start:start + step]
 
 
-def add_grid_worths(df: DataFrame, n_grid: int,
-                    specs: tuple[tuple[str, str, str], ...] = (("_worths", "_bal", "_aprs"),)) -> DataFrame:
-    """Adds, for each ``(out, bal, aprs)`` of ``specs``, column ``out``: the final
-    net worth at each share of ``split_grid(n_grid)`` for the balances ``bal`` and
-    rates ``aprs`` (avalanche order).  ``df`` carries the book's scalar columns;
-    every other column passes through.  All specs are evaluated in one pass.
-    """
+SCALARS = ["equity_value", "property_value", "equity_return_rate", "property_growth_rate", "horizon_years", "monthly_extra"]
+
+
+def _grid(n_grid: int) -> np.ndarray:
     step = 1.0 / (n_grid - 1) if n_grid > 1 else 0.0
-    grid = np.arange(n_grid, dtype=np.int64).astype(np.float64) * step
-    scalars = ["equity_value", "property_value", "equity_return_rate", "property_growth_rate",
-               "horizon_years", "monthly_extra"]
-    schema = StructType(list(df.schema.fields) + [StructField(out, ArrayType(DoubleType())) for out, _, _ in specs])
-
-    def worths_of(pdf, bal, aprs):
-        worths = np.empty((len(pdf), n_grid))
-        sizes = pdf[bal].map(len).to_numpy()
-        for n, rows in _chunks(sizes, n_grid):
-            part = pdf.iloc[rows]
-            b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
-            a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)
-            v = {c: part[c].to_numpy(dtype=np.float64) for c in scalars}
-            worths[rows] = np_final_worths(
-                b, a, v["equity_value"], v["property_value"], v["equity_return_rate"],
-                v["property_growth_rate"], v["horizon_years"].astype(np.int64), v["monthly_extra"],
-                np.broadcast_to(grid, (len(rows), n_grid)))
-        return list(worths)
-
-    def run(batches):
+    return np.arange(n_grid, dtype=np.int64).astype(np.float64) * step
+
+
+def _batch_worths(pdf: pd.DataFrame, bal: str, aprs: str, shares: np.ndarray) -> np.ndarray:
+    """Final net worth of every row of a batch at its ``shares``, one column per share."""
+    worths = np.empty(shares.shape)
+    sizes = pdf[bal].map(len).to_numpy()
+    for n, rows in _chunks(sizes, max(shares.shape[1], 1)):
+        part = pdf.iloc[rows]
+        b = np.array(part[bal].tolist(), dtype=np.float64).reshape(len(rows), n)
+        a = np.array(part[aprs].tolist(), dtype=np.float64).reshape(len(rows), n)
+        v = {c: part[c].to_numpy(dtype=np.float64) for c in SCALARS}
+        worths[rows] = np_final_worths(
+            b, a, v["equity_value"], v["property_value"], v["equity_return_rate"],
+            v["property_growth_rate"], v["horizon_years"].astype(np.int64), v["monthly_extra"], shares[rows])
+    return worths
+
+
+def _nan_for_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Arrow turns a NaN coming back from pandas into null; the kernel never yields null."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(float("nan"))) for c in columns})
+
+
+def add_grid_worths(df: DataFrame, n_grid: int, out: str = "_worths", bal: str = "_bal", aprs: str = "_aprs") -> DataFrame:
+    """Adds ``out``: the final net worth at each share of ``split_grid(n_grid)`` for the balances
+    ``bal`` and rates ``aprs`` (avalanche order).  ``df`` carries the book's scalar columns.
+    """
+    schema = StructType([*df.schema.fields, StructField(out, ArrayType(DoubleType()))])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf[out] = list(_batch_worths(pdf, bal, aprs, np.broadcast_to(_grid(n_grid), (len(pdf), n_grid))))
+            yield pdf
+
+    return df.mapInPandas(run, schema).withColumn(
+        out, F.transform(F.col(out), lambda w: F.coalesce(w, F.lit(float("nan")))))
+
+
+def first_best(worths: np.ndarray) -> np.ndarray:
+    """Per row the place of the largest value; the earliest wins a tie and NaN never wins."""
+    best = np.where(np.isnan(worths), -np.inf, worths).argmax(axis=1)
+    # Only minus infinity and NaN in a row: the first that is a number.
+    lost = np.isnan(worths[np.arange(len(worths)), best])
+    best[lost] = (~np.isnan(worths[lost])).argmax(axis=1)
+    return best
+
+
+def add_best_splits(df: DataFrame, n_grid: int, specs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Adds ``<name>_split`` and ``<name>_worth`` for each name of ``specs``: the first share of the grid
+    with the largest final worth, for the balances and rates in the two columns named.
+
+    The grid's worths stay in the task; two numbers per household and name come back.
+    """
+    names = [f"{name}_{what}" for name in specs for what in ("split", "worth")]
+    schema = StructType([*df.schema.fields, *[StructField(n, DoubleType()) for n in names]])
+    grid = _grid(n_grid)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, (bal, aprs) in specs.items():
+                worths = _batch_worths(pdf, bal, aprs, np.broadcast_to(grid, (len(pdf), n_grid)))
+                best = first_best(worths)
+                pdf[f"{name}_split"], pdf[f"{name}_worth"] = grid[best], worths[np.arange(len(pdf)), best]
+            yield pdf
+
+    return _nan_for_null(df.mapInPandas(run, schema), names)
+
+
+def add_worths(df: DataFrame, shares: dict[str, str], bal: str = "_bal", aprs: str = "_aprs") -> DataFrame:
+    """Adds, for each ``out: share`` of ``shares``, column ``out``: the final net worth at the share in column ``share``."""
+    schema = StructType([*df.schema.fields, *[StructField(out, DoubleType()) for out in shares]])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for out, bal, aprs in specs:
-                pdf[out] = worths_of(pdf, bal, aprs)
+            worths = _batch_worths(pdf, bal, aprs, pdf[list(shares.values())].to_numpy(dtype=np.float64))
+            for i, out in enumerate(shares):
+                pdf[out] = worths[:, i]
             yield pdf
 
-    # Arrow turns a NaN coming back from pandas into null; the kernel never yields null.
-    return df.mapInPandas(run, schema).withColumns({
-        out: F.transform(F.col(out), lambda w: F.coalesce(w, F.lit(float("nan")))) for out, _, _ in specs})
+    return _nan_for_null(df.mapInPandas(run, schema), list(shares))

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surplus_spark.operators import ledger, portfolio, scenarios
+from surplus_spark.functions.ranking import exact_share_split
+from surplus_spark.operators import change_audit, ledger, portfolio, scenarios, split_policy
 from surplus_spark.session import new_work_dir, target_partitions
 from surplus_spark.sources.tables import read_table
 
@@ -22,6 +23,11 @@ def load_book(spark: SparkSession, root: str) -> DataFrame:
     return scenarios.scenario_book(portfolios, load_current_debts(spark, root))
 
 
+def book_partitions(spark: SparkSession, root: str) -> int:
+    """Tasks for a grid search over the book; the row count comes from the files' footers."""
+    return target_partitions(spark, read_table(spark, root, "portfolios").count())
+
+
 def debt_ledger_merge(spark: SparkSession, root: str) -> DataFrame:
     """The debt snapshot with the whole change feed applied, written and read back."""
     return spark.read.parquet(write_debt_ledger(spark, root))
@@ -78,11 +84,11 @@ def household_net_worth_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.split_sweep(load_book(spark, root), 101, target_partitions(spark))
+    return portfolio.split_sweep(load_book(spark, root), 101, book_partitions(spark, root))
 
 
 def optimal_split(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.optimal_split(load_book(spark, root), 101, target_partitions(spark))
+    return portfolio.optimal_split(load_book(spark, root), 101, book_partitions(spark, root))
 
 
 def labeled_scenarios(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +99,7 @@ def labeled_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def write_labeled_scenarios(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
     out_dir = out_dir or new_work_dir(spark, "labeled-scenarios")
     book = load_book(spark, root)
-    portfolio.labeled_scenarios(book, 101, target_partitions(spark)).write.parquet(out_dir)
+    portfolio.labeled_scenarios(book, 101, book_partitions(spark, root)).write.parquet(out_dir)
     return out_dir
 
 
@@ -110,7 +116,7 @@ def policy_spread(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.policy_efficiency(load_book(spark, root), partitions=target_partitions(spark))
+    return portfolio.policy_efficiency(load_book(spark, root), partitions=book_partitions(spark, root))
 
 
 def surplus_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +124,38 @@ def surplus_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.rate_sensitivity(load_book(spark, root), partitions=target_partitions(spark))
+    return portfolio.rate_sensitivity(load_book(spark, root), partitions=book_partitions(spark, root))
+
+
+def learned_split_policy(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every household's split by a policy learned from best splits, with the worth that it, the baseline and the best reach."""
+    return spark.read.parquet(f"{write_learned_policy(spark, root, test_share, seed)}/households")
+
+
+def write_learned_policy(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 42, out_dir: str | None = None) -> str:
+    """Fit the policy on train households and write ``model``, ``households`` and, for test households, ``report``."""
+    out_dir = out_dir or new_work_dir(spark, "split-policy")
+    examples = split_policy.policy_examples(load_book(spark, root), partitions=book_partitions(spark, root))
+    examples.write.parquet(f"{out_dir}/examples")
+    rows = exact_share_split(spark.read.parquet(f"{out_dir}/examples"), "household_id", seed, test_share, column="dataset")
+    model = split_policy.fit_policy(rows.where(F.col("dataset") == "train"), seed=seed)
+    model.write().save(f"{out_dir}/model")
+    split_policy.with_learned_split(model, rows).select(
+        "household_id", "dataset", "learned_split", "learned_worth", "baseline_worth", "best_worth").write.parquet(f"{out_dir}/households")
+    scored = spark.read.parquet(f"{out_dir}/households")
+    split_policy.policy_report(scored.where(F.col("dataset") == "test")).write.parquet(f"{out_dir}/report")
+    return out_dir
+
+
+def debt_payoff_dates(spark: SparkSession, root: str, start_year: int = 2026) -> DataFrame:
+    """The year in which each debt is cleared under the household's baseline split, and the interest until then."""
+    return portfolio.debt_payoffs(load_book(spark, root), start_year)
+
+
+def ledger_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that came after a later-dated one of the same debt, and whether leaving them out would change the ledger."""
+    changes = read_table(spark, root, "debt_changes").unionByName(read_table(spark, root, "debt_backfill"))
+    return change_audit.late_changes(read_table(spark, root, "debt_accounts"), changes)
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.

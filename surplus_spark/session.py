@@ -57,6 +57,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def target_partitions(spark: SparkSession, factor: int = 2) -> int:
-    """Partition count for CPU-heavy row-local work (the projection folds)."""
-    return max(int(spark.sparkContext.defaultParallelism) * factor, 1)
+def target_partitions(spark: SparkSession, rows: int, factor: int = 2, rows_per_task: int = 20_000) -> int:
+    """Partition count for CPU-heavy row-local work (the projection folds): one for every
+    ``rows_per_task`` rows, and enough to keep every core busy."""
+    return max(int(spark.sparkContext.defaultParallelism) * factor, -(-rows // rows_per_task))
