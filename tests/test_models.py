@@ -66,3 +66,30 @@ def test_contributions_rank_and_totals(spark):
     assert r1[0].raw_total == pytest.approx(0.1 + 1.0 - 0.75) and r1[0].prediction == pytest.approx(0.35)
     r2 = sorted([r for r in out if r.row_id == 2], key=lambda r: r.rank)
     assert [r.feature for r in r2] == ["a", "b"]
+
+
+def test_models_without_one_fold_equal_separate_fits(spark):
+    df, *_ = frame(spark)
+    df = df.withColumn("fold", F.col("row_id") % 4)
+    linear = ML.LeastSquares(featuresCols=["a", "a12", "b"], labelCol="label")
+    for fold, model in linear.fit_without_each(df, "fold").items():
+        alone = linear.fit(df.where(F.col("fold") != fold))
+        assert model.getOrDefault(model.coefficients) == pytest.approx(alone.getOrDefault(alone.coefficients), rel=1e-8)
+        assert model.getOrDefault(model.intercept) == pytest.approx(alone.getOrDefault(alone.intercept), rel=1e-8)
+
+
+def test_averaged_training_over_several_tasks(spark, monkeypatch):
+    """One round of one epoch on several tasks: the recorded losses are those of a plain run over each task's rows."""
+    monkeypatch.setattr(ML, "TASK_ROWS", 150)
+    df, *_ = frame(spark, n=600)
+    df = df.withColumn("holdout", F.col("row_id") % 10 == 0)
+    est = ML.NeuralRegressor(featuresCols=["a", "b"], labelCol="label", hidden=[4], maxEpochs=1, epochsPerRound=1, stepSize=1e-9, alpha=0.5, batchSize=10_000)
+    model = est.fit(df)
+    weights = ML.init_weights([2, 4, 1], 42)
+    rows = df.where("row_id < 600").toPandas()
+    x, y, held = rows[["a", "b"]].to_numpy(), rows.label.to_numpy(), rows.holdout.to_numpy()
+    squares = sum(float((w * w).sum()) for w in weights[::2])
+    # Each of the four tasks has one batch, whose loss holds the penalty once.
+    assert est.history[0]["loss"] == pytest.approx(ML._loss(weights, x[~held], y[~held]) + 4 * 0.5 * squares / (~held).sum(), rel=0.02)
+    assert est.history[0]["holdout_loss"] == pytest.approx(ML._loss(weights, x[held], y[held]), rel=1e-4)
+    assert ML.NeuralModel.flatten(weights) == pytest.approx(model.getOrDefault(model.weights), abs=1e-6)

@@ -1,8 +1,13 @@
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from surplus_spark.functions.distributions import distribution_gaps
 from surplus_spark.operators import preprocessing as prep
 from surplus_spark.operators import quality as Q
+from surplus_spark.operators.training import RAW_COLUMNS
 from surplus_spark.plans import quality_jobs as jobs
 from tests.helpers import assert_matches_sql
 
@@ -58,3 +63,58 @@ def test_an_empty_feature_does_not_hide_a_constant_one(spark):
     rows = spark.range(200).selectExpr("cast(id as double) a", "1.0D b", "cast(null as double) c", "0.5D y")
     found = Q.training_data_checks(rows, ["a", "b", "c"], "y").first()
     assert found.low_variance == 1 and not found.passed
+
+
+def test_correlations_over_finite_rows(spark):
+    pick = np.random.default_rng(3)
+    x = pick.normal(size=(400, 5)) * [1, 1e6, 1e-3, 1, 1] + [0, 1e9, 5, 0, 0]
+    x[:, 3], x[:, 4] = 7.1, x[:, 0] * 2 + pick.normal(size=400) / 100
+    x[5, 0], x[6, 1], x[7, 2], x[8, 3] = np.inf, np.nan, -np.inf, np.nan
+    names = ["a", "b", "c", "d", "e"]
+    found = Q.correlations(spark.createDataFrame(x.tolist(), ", ".join(f"{n} double" for n in names)).repartition(4), names)
+    for i in range(5):
+        for j in range(5):
+            ok = np.isfinite(x[:, i]) & np.isfinite(x[:, j])
+            if 3 in (i, j):
+                assert np.isnan(found[i, j])
+            else:
+                assert found[i, j] == pytest.approx(np.corrcoef(x[ok, i], x[ok, j])[0, 1], abs=1e-9)
+
+
+def plain_gap(old, new):
+    if not old or not new:
+        return None
+    return max(abs(np.mean(np.array(old) <= v) - np.mean(np.array(new) <= v)) for v in {*old, *new})
+
+
+@pytest.mark.parametrize("per_task", [7, 1_000_000])
+def test_distribution_gaps(spark, per_task):
+    pick = random.Random(8)
+    nan = float("nan")
+    rows = [(pick.random() < 0.4, pick.choice([None, nan, 0.0, -0.0, *range(9)]), pick.gauss(0, 1), None, 1.0 if i % 7 else float("inf")) for i in range(300)]
+    table = spark.createDataFrame([(r[0], *[None if v is None else float(v) for v in r[1:]]) for r in rows], "new boolean, a double, b double, c double, d double")
+    found = {r.input: r for r in distribution_gaps(table, ["a", "b", "c", "d"], F.col("new"), per_task).collect()}
+    for i, name in enumerate("abcd", 1):
+        sides = [[r[i] for r in rows if r[0] == side] for side in (False, True)]
+        kept = [[v for v in side if v is not None and v == v] for side in sides]
+        row = found[name]
+        assert (row.baseline_rows, row.recent_rows) == tuple(map(len, kept))
+        assert (row.baseline_missing, row.recent_missing) == pytest.approx([1 - len(k) / len(s) for k, s in zip(kept, sides)])
+        assert row.distance == pytest.approx(plain_gap(*kept))
+
+
+def test_distribution_gaps_without_a_side(spark):
+    table = spark.createDataFrame([(1.0,), (2.0,)], "a double")
+    row = distribution_gaps(table, ["a"], F.lit(False)).first()
+    assert (row.baseline_rows, row.recent_rows, row.baseline_missing, row.recent_missing, row.distance) == (2, 0, 0.0, None, None)
+    assert distribution_gaps(table.limit(0), ["a"], F.lit(False)).count() == 0
+
+
+def test_input_drift_counts_every_household(spark, odd):
+    households = spark.read.parquet(f"{odd}/households.parquet").toPandas()
+    found = {r.input: r for r in jobs.input_drift(spark, odd).collect()}
+    recent = households.updated_at >= "2026-07-01"
+    assert len(found) == 10 and set(found) == set(RAW_COLUMNS)
+    sides = [households.cc_debt[side].dropna().tolist() for side in (~recent, recent)]
+    assert (found["cc_debt"].baseline_rows, found["cc_debt"].recent_rows) == tuple(map(len, sides))
+    assert found["cc_debt"].distance == pytest.approx(plain_gap(*sides)) and found["vix"].baseline_missing > 0
