@@ -4,33 +4,43 @@ Probabilities are smoothed by absolute discounting with interpolation: a run of
 or three words that occurs at least twice in training gets its count less a
 discount, and what that leaves of its history goes to the next shorter run.
 
-The model grows with the data, so it is never held in one place.  Documents are
-scored in blocks, and a block gets the counts of just the words and runs in it.
-It sends their keys, in order, to cells that hold a range of all keys each; a cell
-adds up what the blocks sent and answers every block in the order of its keys, so
-that no key travels back.  Keys are 64-bit hashes, evenly spread whatever the text.
+The model grows with the data, so it is never held in one place.  Documents lie in
+blocks, and a block gets the counts of just the words and runs in it.  It sends their
+keys, in order, to cells that hold a range of all keys each; a cell adds up what the
+blocks sent and answers every block in the order of its keys, so that no key travels
+back.  Keys are 64-bit hashes, evenly spread whatever the text.
+
+From the answers a block builds a backoff automaton.  Its states are histories; an arc
+reads a word with its log-probability, and the failure arc of a state leads to the next
+shorter history with the weight of that step.  Each text runs through it once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from surplus_spark.llm.text import compressed, decompressed, slices
 from surplus_spark.session import new_work_dir
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
+# A cell adds up as many keys as this many blocks have.
+CELL_BLOCKS = 2
 # The end of a text counts as a token; no word is empty.
 END = b""
 DISCOUNT = 0.75
 LEAST_RUN = 2
-SCORED = "doc_id {id}, learned boolean, n_tokens long, n_known long, base_score double, score double"
+BLOCK = "block long, docs array<struct<doc_id: {id}, learned: boolean, tokens: long>>, words binary, codes binary"
 SENT = "cell long, block long, keys binary, numbers binary"
 ANSWER = "block long, cell long, sums binary, first binary, words long, tokens double"
+SCORED = "doc_id {id}, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -38,14 +48,6 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-class _WordKeys(dict):
-    """Odd keys of words, each worked out once."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = key = xxh64_intdigest(word) | 1
-        return key
-
-
 def run_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Even keys of runs, from those of their histories and last words."""
     mixed = history * np.uint64(0x9E3779B97F4A7C15) + word
@@ -54,6 +56,21 @@ def run_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) & ~np.uint64(1)
 
 
+def coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Odd keys of the different words, the number of each token's word among them, and tokens per text."""
+    numbers: dict[bytes, int] = {}
+    parts, sizes = [], []
+    for text in texts:
+        found = tokens(text)
+        for word in found:
+            if word not in numbers:
+                numbers[word] = len(numbers)
+        parts.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
+        sizes.append(len(found))
+    keys = np.fromiter((xxh64_intdigest(word) | 1 for word in numbers), np.uint64, len(numbers))
+    return keys, np.concatenate(parts), np.array(sizes, np.int64)
+
+
 class Block:
     """The words and runs of some texts.
 
@@ -62,14 +79,10 @@ class Block:
     three that end there; ``has_two`` and ``has_three`` say where the text has them.
     """
 
-    def __init__(self, texts: pd.Series) -> None:
-        known, parts = _WordKeys(), []
-        for text in texts:
-            found = tokens(text)
-            parts.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
-        self.lengths = np.array([len(p) for p in parts], np.int64)
+    def __init__(self, words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> None:
+        self.lengths = lengths
         self.starts = np.cumsum(self.lengths) - self.lengths
-        word = np.concatenate(parts)
+        word = words[codes]
         place = np.arange(len(word)) - np.repeat(self.starts, self.lengths)
         self.has_two, self.has_three = place > 0, place > 1
         two = run_keys(np.roll(word, 1), word)
@@ -111,15 +124,64 @@ class Block:
             total += np.bincount(history[at[kept]], counts[different[kept]] - DISCOUNT, len(total))
         return total
 
-    def probabilities(self, counts: np.ndarray, given: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
-        """Of every token, by single words with add-one smoothing and by the model."""
-        single = (counts[self.one] + 1) / norm
-        model = single.copy()
-        for at, run, history in self.steps():
-            seen = np.maximum(counts[history], 1)
-            own = np.where(counts[run] >= LEAST_RUN, counts[run] - DISCOUNT, 0)
-            model[at] = own / seen + (1 - given[history] / seen) * model[at]
-        return single, model
+
+class BackoffAutomaton:
+    """States for the histories of a block that have runs in the model, and arcs for those runs.
+
+    State 0 is the empty history, with an arc for every word of the block.  A state is
+    named by the place of its history among the block's keys, plus one.
+    """
+
+    def __init__(self, block: Block, counts: np.ndarray, given: np.ndarray, norm: float) -> None:
+        self.block = block
+        state = given > 0
+        names = np.where(state, np.arange(1, len(given) + 1), 0)
+        # What the failure arc of a history weighs, and where it leads.
+        passed = 1 - given / np.maximum(counts, 1)
+        words = np.unique(block.one)
+        chance = np.zeros(len(given))
+        chance[words] = (counts[words] + 1) / norm
+        self.arcs: dict[int, dict[int, tuple[int, float]]] = {0: {}}
+        after, shorter = names.copy(), np.zeros(len(given), np.int64)
+        for size, (at, run, history) in enumerate(block.steps(), 1):
+            different, first = np.unique(run, return_index=True)
+            at, history = at[first], history[first]
+            word = block.one[at]
+            # The run without its first word: its last word, or the last two.
+            rest = word if size == 1 else block.two[at]
+            own = np.where(counts[different] >= LEAST_RUN, counts[different] - DISCOUNT, 0) / np.maximum(counts[history], 1)
+            chance[different] = own + np.where(state[history], passed[history], 1) * chance[rest]
+            # No history is longer than two words.
+            after[different] = np.where((names[different] > 0) & (size == 1), names[different], after[rest])
+            shorter[different] = names[rest]
+            kept = (counts[different] >= LEAST_RUN) & state[history]
+            self._add(names[history[kept]], word[kept], after[different[kept]], chance[different[kept]])
+        self._add(np.zeros(len(words), np.int64), words, after[words], chance[words])
+        places = np.flatnonzero(state)
+        self.fail = dict(zip(names[places].tolist(), zip(shorter[places].tolist(), np.log10(passed[places]).tolist())))
+
+    def _add(self, states: np.ndarray, words: np.ndarray, leads: np.ndarray, chances: np.ndarray) -> None:
+        arcs = self.arcs
+        for state, word, lead, weight in zip(states.tolist(), words.tolist(), leads.tolist(), np.log10(chances).tolist()):
+            if state in arcs:
+                arcs[state][word] = (lead, weight)
+            else:
+                arcs[state] = {word: (lead, weight)}
+
+    def read(self) -> np.ndarray:
+        """Log10 probability of every token, each text read from left to right."""
+        arcs, fail, none = self.arcs, self.fail, {}
+        words, found = self.block.one.tolist(), []
+        for start, length in zip(self.block.starts.tolist(), self.block.lengths.tolist()):
+            state = 0
+            for word in words[start:start + length]:
+                total = 0.0
+                while (arc := arcs.get(state, none).get(word)) is None:
+                    state, weight = fail[state]
+                    total += weight
+                state, weight = arc
+                found.append(total + weight)
+        return np.array(found)
 
 
 def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.DataFrame:
@@ -128,8 +190,19 @@ def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.D
     to, start = np.unique(cell, return_index=True)
     ends = [*start[1:], len(keys)]
     return pd.DataFrame({
-        "cell": to.astype(np.int64), "block": block, "keys": [keys[i:j].tobytes() for i, j in zip(start, ends)],
-        "numbers": [numbers[i:j].tobytes() for i, j in zip(start, ends)]})
+        "cell": to.astype(np.int64), "block": block, "keys": [packed_keys(keys[i:j]) for i, j in zip(start, ends)],
+        "numbers": [compressed(numbers[i:j]) for i, j in zip(start, ends)]})
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ordered keys by their differences, all first bytes before all second ones; the last are mostly zero."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return compressed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(decompressed(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
 
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -138,26 +211,27 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     ``first`` marks each key in one block.  ``words`` and ``tokens`` count the
     different words with a sum and add up their sums, once per cell.
     """
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
-    numbers = np.concatenate([np.frombuffer(n) for n in rows["numbers"]])
-    different, one, at = np.unique(keys, return_index=True, return_inverse=True)
-    sums = np.bincount(at, numbers, len(different))
-    first = np.zeros(len(keys), bool)
+    parts = [unpacked_keys(k) for k in rows["keys"]]
+    ends = np.cumsum([len(p) for p in parts])
+    different, one, at = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+    sums = np.bincount(at, np.concatenate([decompressed(n, np.float64) for n in rows["numbers"]]), len(different))
+    first = np.zeros(ends[-1], bool)
     first[one] = True
-    ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
-    parts = list(zip([0, *ends[:-1]], ends))
+    spans = list(zip([0, *ends[:-1]], ends))
     word = (different & np.uint64(1)) > 0
     once = np.arange(len(rows)) == 0
     return pd.DataFrame({
-        "block": rows["block"], "cell": rows["cell"], "sums": [sums[at[i:j]].tobytes() for i, j in parts],
-        "first": [first[i:j].tobytes() for i, j in parts],
+        "block": rows["block"], "cell": rows["cell"], "sums": [compressed(sums[at[i:j]]) for i, j in spans],
+        "first": [compressed(np.packbits(first[i:j])) for i, j in spans],
         "words": once * int((sums[word] > 0).sum()), "tokens": once * sums[word].sum()})
 
 
 def _answer(rows: pd.DataFrame, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums and marks of one step, in the order of the keys that were sent."""
     own = rows[rows["step"] == step].sort_values("cell")
-    return np.frombuffer(b"".join(own["sums"])), np.frombuffer(b"".join(own["first"]), bool)
+    sums = [decompressed(s, np.float64) for s in own["sums"]]
+    first = [np.unpackbits(decompressed(f, np.uint8), count=len(s)).astype(bool) for f, s in zip(own["first"], sums)]
+    return np.concatenate([*sums, np.zeros(0)]), np.concatenate([*first, np.zeros(0, bool)])
 
 
 def _summed(sent: DataFrame, step: int) -> DataFrame:
@@ -167,6 +241,23 @@ def _summed(sent: DataFrame, step: int) -> DataFrame:
     return sent.sparkSession.read.parquet(path).withColumn("step", F.lit(step))
 
 
+def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of their words, a row for each block."""
+    number = 0
+    for part in slices(batches, BLOCK_CHARS):
+        words, codes, sizes = coded(part.column(1).to_pylist())
+        docs = pa.StructArray.from_arrays([part.column(0), part.column(2), pa.array(sizes)], names=["doc_id", "learned", "tokens"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+             pa.array([compressed(words)], pa.binary()), pa.array([compressed(codes)], pa.binary())], names=["block", "docs", "words", "codes"])
+        number += 1
+
+
+def _opened(row: pd.Series) -> tuple[pd.DataFrame, Block]:
+    docs = pd.DataFrame(list(row["docs"]), columns=["doc_id", "learned", "tokens"])
+    return docs, Block(decompressed(row["words"], np.uint64), decompressed(row["codes"], np.uint32), docs["tokens"].to_numpy(np.int64))
+
+
 def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on the rows where ``learns`` holds, and score all rows.
 
@@ -175,42 +266,46 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     with add-one smoothing), ``score`` (the model's) and ``train_tokens``.  A null
     ``learns`` counts as false, and a null or empty text is its end alone.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(learns, F.lit(False)).alias("learned"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    path = new_work_dir(spark, "coded-texts")
+    texts.mapInArrow(_coded_blocks, BLOCK.format(id=id_type)).write.parquet(path)
+    blocks = spark.read.parquet(path)
+    cells = -(-blocks.count() // CELL_BLOCKS) or 1
 
-    def send_counts(rows: pd.DataFrame) -> pd.DataFrame:
-        block = Block(rows["text"])
-        return dealt(rows["block"].iloc[0], block.keys, block.learned(rows["learned"].to_numpy(bool)), blocks)
+    def send_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, row in (row for rows in batches for row in rows.iterrows()):
+            docs, block = _opened(row)
+            yield dealt(row["block"], block.keys, block.learned(docs["learned"].to_numpy(bool)), cells)
 
     def send_given(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        block = Block(rows["text"])
+        _, block = _opened(rows.iloc[0])
         counts, first = _answer(answers, 1)
         # A history of a run in the model is as frequent as the run, so none is left out here.
         at = block.histories(counts)
-        return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], blocks)
+        return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], cells)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        block = Block(rows["text"])
+        docs, block = _opened(rows.iloc[0])
         counts, _ = _answer(answers, 1)
         given = np.zeros(len(counts))
         given[block.histories(counts)] = _answer(answers, 2)[0]
-        single, model = block.probabilities(counts, given, norm)
+        known = counts[block.one]
         return pd.DataFrame({
-            "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": block.lengths,
-            "n_known": np.add.reduceat((counts[block.one] > 0).astype(np.int64), block.starts),
-            "base_score": np.add.reduceat(np.log10(single), block.starts),
-            "score": np.add.reduceat(np.log10(model), block.starts)})
+            "doc_id": docs["doc_id"], "learned": docs["learned"], "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((known > 0).astype(np.int64), block.starts),
+            "base_score": np.add.reduceat(np.log10((known + 1) / norm), block.starts),
+            "score": np.add.reduceat(BackoffAutomaton(block, counts, given, norm).read(), block.starts)})
 
     def with_answers(answers: DataFrame, use: Callable, schema: str) -> DataFrame:
-        slices = answers.select("block", "step", "cell", "sums", "first").groupBy("block")
-        return texts.groupBy("block").cogroup(slices).applyInPandas(use, schema)
+        parts = answers.select("block", "step", "cell", "sums", "first").groupBy("block")
+        return blocks.groupBy("block").cogroup(parts).applyInPandas(use, schema)
 
-    counts = _summed(texts.groupBy("block").applyInPandas(send_counts, SENT), 1)
+    counts = _summed(blocks.mapInPandas(send_counts, SENT), 1)
     different, total = counts.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
     norm = total + different + 1
     given = _summed(with_answers(counts, send_given, SENT), 2)
-    scored = with_answers(counts.unionByName(given), score, SCORED.format(id=texts.schema["doc_id"].dataType.simpleString()))
+    scored = with_answers(counts.unionByName(given), score, SCORED.format(id=id_type))
     return scored.withColumn("train_tokens", F.lit(int(total)).cast("long"))

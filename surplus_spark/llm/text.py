@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +30,23 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+def slices(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with about ``chars`` characters each, or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(np.array(pc.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False), np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            end = max(int(np.searchsorted(sizes, before + chars, "right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def compressed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def decompressed(data: bytes, kind: str | type) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), kind)

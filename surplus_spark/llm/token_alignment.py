@@ -24,7 +24,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from surplus_spark.llm.byte_bpe import WHITE
-from surplus_spark.llm.text import id_and_text
+from surplus_spark.llm.text import compressed, decompressed, id_and_text, slices
 from surplus_spark.session import new_work_dir
 
 SLICE_CHARS = 3_000_000
@@ -214,18 +213,6 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def slices(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches with about ``chars`` characters each, or one longer text."""
-    for batch in batches:
-        sizes = np.cumsum(np.array(pc.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False), np.int64))
-        start = 0
-        while start < batch.num_rows:
-            before = sizes[start - 1] if start else 0
-            end = max(int(np.searchsorted(sizes, before + chars, "right")), start + 1)
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _blocks(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of one block each: its documents, and its bitmaps with the links and documents of every pair."""
     def packed(held: list[tuple], bitmaps: Bitmaps, number: int) -> pa.RecordBatch:
@@ -243,7 +230,7 @@ def _blocks(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]
         block = (TaskContext.get().partitionId() << 32) + number
         as_list = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (docs, found)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([block]), *as_list, *[pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True)], pa.binary()) for p in parts]],
+            [pa.array([block]), *as_list, *[pa.array([compressed(p)], pa.binary()) for p in parts]],
             names=["block", "docs", "pairs", "sizes", "places", "bytes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,11 +253,8 @@ def _blocks(definition: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]
 
 def unpacked(sizes: bytes, places: bytes, values: bytes) -> tuple[Bitmaps, np.ndarray]:
     """A block's bitmaps with keys that lack the pair, and the pair's number in the block for every byte."""
-    def read(data: bytes, kind: str) -> np.ndarray:
-        return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), kind)
-
-    return Bitmaps(read(places, "<u4").astype(np.int64), read(values, np.uint8)), np.repeat(
-        np.arange(len(counts := read(sizes, "<u4"))), counts)
+    counts = decompressed(sizes, "<u4")
+    return Bitmaps(decompressed(places, "<u4").astype(np.int64), decompressed(values, np.uint8)), np.repeat(np.arange(len(counts)), counts)
 
 
 def inverted(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from surplus_spark.llm import token_alignment
+from surplus_spark.llm import text, token_alignment
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 # Invented texts: nulls, blanks, white space of all kinds, carriage returns, marks that the pieces change, and repeats.
@@ -107,5 +107,5 @@ def test_alignment_of_odd_tables(spark):
 
 @pytest.mark.parametrize("block", [1, 50])
 def test_small_slices_give_the_same_result(spark, monkeypatch, block):
-    cut = token_alignment.slices(iter([pa.record_batch([[1, 2, 3, 4], ["a" * 60, "b", "c", "d" * 70]], names=["doc_id", "text"])]), block)
+    cut = text.slices(iter([pa.record_batch([[1, 2, 3, 4], ["a" * 60, "b", "c", "d" * 70]], names=["doc_id", "text"])]), block)
     assert [b.num_rows for b in cut] == ([1, 1, 1, 1] if block == 1 else [1, 2, 1])
