@@ -57,6 +57,14 @@ def block_masks(radius: int, blocks: int) -> list[int]:
     return [_signed(sum(chosen)) for chosen in combinations(parts, blocks - radius)]
 
 
+def blocks_for(fingerprints: int, radius: int, per_bucket: int = 64) -> int:
+    """The fewest blocks whose search tables put ``per_bucket`` unrelated fingerprints or less into a bucket."""
+    for blocks in range(radius + 2, 2 * radius + 4):
+        if fingerprints >> BITS * (blocks - radius) // blocks <= per_bucket:
+            return blocks
+    return 2 * radius + 4
+
+
 def block_keys(fingerprint: Column, radius: int, blocks: int) -> Column:
     """One key per table of the search; equal keys make two fingerprints candidates."""
     masks = block_masks(radius, blocks)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surplus_spark.llm.text import SPACES, free_name
+from surplus_spark.llm.text import SPACES, free_name, spread_join
 from surplus_spark.session import new_work_dir
 
 SKETCH_BITS = 9
@@ -54,7 +54,7 @@ def boilerplate_lines(found: DataFrame, least_sites: int) -> DataFrame:
     sketched = sketched.where(F.col("sites") >= F.lit(least_sites * (1 - MARGIN))).checkpoint()
     sure = F.col("sites") > F.lit(least_sites * (1 + MARGIN))
     unsure = sketched.where(~sure).select("key", "first_row")
-    exact = found.join(unsure.select("key"), "key", "left_semi").select("key", site.alias("site")).distinct()
+    exact = spread_join(found, unsure.select("key"), "key", "row", "left_semi").select("key", site.alias("site")).distinct()
     exact = exact.groupBy("key").count().where(F.col("count") >= least_sites).select("key")
     return sketched.where(sure).select("key", "first_row").unionByName(unsure.join(exact, "key", "left_semi"))
 
@@ -81,10 +81,10 @@ def remove_boilerplate(
     # A line on that many sites occurs at least as often, which a plain count settles for most lines.
     passage = F.col(f"{key}.passage")
     frequent = placed.groupBy(key).count().where(F.col("count") >= F.when(passage, 2).otherwise(least_sites)).select(key)
-    frequent = placed.join(frequent, key, "left_semi").checkpoint()
+    frequent = spread_join(placed, frequent, key, "row", "left_semi").checkpoint()
     passages = frequent.where(passage).groupBy(key).agg(F.min("row").alias(first))
     shared = boilerplate_lines(frequent.where(~passage), least_sites).unionByName(passages)
-    goes = frequent.join(shared, key).where(~F.col("row").eqNullSafe(F.col(first)))
+    goes = spread_join(frequent, shared, key, "row").where(~F.col("row").eqNullSafe(F.col(first)))
     dropped = free_name(docs, "dropped")
     drops = goes.groupBy(F.col("row").alias(dropped + "_row")).agg(F.collect_set(position).alias(dropped))
     joined = docs.join(drops, row.eqNullSafe(F.col(dropped + "_row")), "left")

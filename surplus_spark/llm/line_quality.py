@@ -10,9 +10,9 @@ Long lines without a closing mark stay, so that texts cut off in mid-sentence su
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,17 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = tuple(".!?…:;。！？")
 CLOSERS = "\"'”’»«)]*_ \t\r"
 SEPARATORS = "|»›•·→"
+# Stock phrases of web pages, in English, French, German and Spanish.
 BOILERPLATE = (
     "all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service", "enable javascript",
     "javascript is disabled", "subscribe to our newsletter", "sign up for", "log in", "click here", "read more",
     "share this", "follow us", "back to top", "skip to content", "lorem ipsum",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "mentions légales", "activer javascript",
+    "abonnez-vous à notre", "se connecter", "cliquez ici", "lire la suite", "partager cet article", "suivez-nous", "haut de page",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "impressum", "javascript aktivieren",
+    "newsletter abonnieren", "jetzt anmelden", "hier klicken", "weiterlesen", "artikel teilen", "folgen sie uns", "nach oben",
+    "todos los derechos reservados", "política de privacidad", "condiciones de uso", "aviso legal", "activar javascript",
+    "suscríbete a nuestro", "iniciar sesión", "haz clic aquí", "leer más", "compartir este artículo", "síguenos", "volver arriba",
 )
 SHORT_LINE = 8
 BOILERPLATE_LINE = 25
@@ -42,15 +49,19 @@ def count_of(text: str, characters: Iterable[str]) -> int:
 
 def repeated_words(found: list[bytes]) -> int:
     """Words covered by five-word windows that occur twice or more, first occurrences included."""
-    windows = list(zip(*(found[i:] for i in range(WINDOW))))
-    if len(set(windows)) == len(windows):
+    if len(found) <= WINDOW:
         return 0
-    times, covered, total = Counter(windows), 0, 0
-    for i, window in enumerate(windows):
-        if times[window] > 1:
-            total += i + WINDOW - max(i, covered)
-            covered = i + WINDOW
-    return total
+    # Windows are compared by 64-bit hashes, eight bytes for each, so that very long texts fit into memory.
+    word = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
+    windows = np.zeros(len(found) - WINDOW + 1, np.uint64)
+    for i in range(WINDOW):
+        windows = windows * np.uint64(0x9E3779B97F4A7C15) + word[i:i + len(windows)]
+    order = np.argsort(windows, kind="stable")
+    same = windows[order[1:]] == windows[order[:-1]]
+    if not same.any():
+        return 0
+    starts = np.sort(order[np.r_[same, False] | np.r_[False, same]])
+    return int(np.minimum(np.diff(starts, append=len(found)), WINDOW).sum())
 
 
 def repeated_lines(lines: list[str]) -> int:

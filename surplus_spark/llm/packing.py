@@ -89,7 +89,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, whose memo serves all of its tasks.
+    """One encoder per Python worker; its memo serves one task at a time.
 
     Spark gives every core its task, so the tokenizer starts no threads of its own.
     """
@@ -130,6 +130,9 @@ def cut_documents(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                  pa.array(lengths, pa.int64()), pa.array(parts, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"])
+        # The worker lives on, perhaps for tasks of another kind.
+        encoder.memo.clear()
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, PIECES.format(id=texts.schema["doc_id"].dataType.simpleString()))
 

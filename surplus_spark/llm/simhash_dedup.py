@@ -179,14 +179,16 @@ def _links(radius: int):
     return run
 
 
-def near_links(nodes: DataFrame, radius: int = 4, blocks: int = 6, cell_rows: int = CELL_ROWS) -> DataFrame:
+def near_links(nodes: DataFrame, radius: int = 4, blocks: int | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``node``s whose ``fingerprint``s are within ``radius`` bits.
 
     ``nodes`` has one row per different fingerprint.  A bucket gives at most one
     link per member, never all pairs.  A bucket of more than ``cell_rows``
     members is dealt out to cells that hold two parts of it each, so that every
-    two of its members meet in some task and no task holds them all.
+    two of its members meet in some task and no task holds them all.  By default
+    the number of blocks follows that of the nodes, so that buckets stay small.
     """
+    blocks = blocks or bits.blocks_for(nodes.count(), radius)
     filed = nodes.select("node", "fingerprint", F.explode(bits.block_keys(F.col("fingerprint"), radius, blocks)).alias("_key"))
     large = filed.groupBy("_key").count().where(F.col("count") > cell_rows)
     large = large.select("_key", F.ceil(F.col("count") / cell_rows).cast("long").alias("_parts"))
@@ -200,7 +202,7 @@ def near_links(nodes: DataFrame, radius: int = 4, blocks: int = 6, cell_rows: in
     return sorted_.mapInPandas(_links(radius), "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle: int, radius: int, blocks: int, id_col: str, text_col: str) -> DataFrame:
+def _grouped(docs: DataFrame, shingle: int, radius: int, blocks: int | None, id_col: str, text_col: str) -> DataFrame:
     """``row`` (id and hash of the text), ``fingerprint`` and ``first``, the smallest ``row`` of its group, for every row."""
     printed = docs.select(
         _row(id_col, text_col).alias("row"), shingle_fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
@@ -218,7 +220,7 @@ def _row(id_col: str, text_col: str) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int = 6, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int | None = None, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row.
 
@@ -238,7 +240,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, id_co
     are told apart.  Rows without an id stay as they are.
     """
     row = free_name(docs, "row")
-    groups = _grouped(docs, shingle, radius, 6, id_col, text_col)
+    groups = _grouped(docs, shingle, radius, None, id_col, text_col)
     others = groups.where(F.col("row") != F.col("first")).select(F.col("row").alias(row)).distinct()
     named = docs.where(F.col(id_col).isNotNull()).withColumn(row, _row(id_col, text_col))
     named = named.join(others, row, "left_anti").dropDuplicates([row])

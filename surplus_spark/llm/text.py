@@ -24,6 +24,18 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def spread_join(many: DataFrame, few: DataFrame, key: str, row: str, how: str = "inner", parts: int = 32) -> DataFrame:
+    """``many`` joined to ``few``, which has one row per ``key``.
+
+    The rows of a key are dealt to ``parts`` tasks by their column ``row``, each with
+    its copy of the row in ``few``, so that no frequent key ends up in a single task.
+    """
+    part = "_part"
+    dealt = many.withColumn(part, F.pmod(F.xxhash64(row), F.lit(parts)).cast("int"))
+    copies = few.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, part], how).drop(part)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """A column name that ``df`` doesn't use yet."""
     taken = {c.lower() for c in df.columns}
