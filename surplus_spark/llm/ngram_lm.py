@@ -128,10 +128,14 @@ class Block:
 class BackoffAutomaton:
     """States for the histories of a block that have runs in the model, and arcs for those runs.
 
-    State 0 is the empty history, with an arc for every word of the block.  A state is
-    named by the place of its history among the block's keys, plus one.
+    A state is a dictionary of arcs: from a word to the next state and the log-probability.
+    Its failure arc stands under ``FAIL``.  ``root`` is the empty history, with an arc for
+    every word of the block.  States are numbered by the places of their histories among
+    the block's keys, plus one, while arcs are put in.
     """
 
+    FAIL = -1
+
     def __init__(self, block: Block, counts: np.ndarray, given: np.ndarray, norm: float) -> None:
         self.block = block
         state = given > 0
@@ -141,7 +145,9 @@ class BackoffAutomaton:
         words = np.unique(block.one)
         chance = np.zeros(len(given))
         chance[words] = (counts[words] + 1) / norm
-        self.arcs: dict[int, dict[int, tuple[int, float]]] = {0: {}}
+        places = np.flatnonzero(state)
+        self.states: dict[int, dict[int, tuple[dict, float]]] = {name: {} for name in [0, *names[places].tolist()]}
+        self.root = self.states[0]
         after, shorter = names.copy(), np.zeros(len(given), np.int64)
         for size, (at, run, history) in enumerate(block.steps(), 1):
             different, first = np.unique(run, return_index=True)
@@ -157,29 +163,25 @@ class BackoffAutomaton:
             kept = (counts[different] >= LEAST_RUN) & state[history]
             self._add(names[history[kept]], word[kept], after[different[kept]], chance[different[kept]])
         self._add(np.zeros(len(words), np.int64), words, after[words], chance[words])
-        places = np.flatnonzero(state)
-        self.fail = dict(zip(names[places].tolist(), zip(shorter[places].tolist(), np.log10(passed[places]).tolist())))
+        self._add(names[places], np.full(len(places), self.FAIL), shorter[places], passed[places])
 
     def _add(self, states: np.ndarray, words: np.ndarray, leads: np.ndarray, chances: np.ndarray) -> None:
-        arcs = self.arcs
+        known = self.states
         for state, word, lead, weight in zip(states.tolist(), words.tolist(), leads.tolist(), np.log10(chances).tolist()):
-            if state in arcs:
-                arcs[state][word] = (lead, weight)
-            else:
-                arcs[state] = {word: (lead, weight)}
+            known[state][word] = (known[lead], weight)
 
     def read(self) -> np.ndarray:
         """Log10 probability of every token, each text read from left to right."""
-        arcs, fail, none = self.arcs, self.fail, {}
+        root, fail = self.root, self.FAIL
         words, found = self.block.one.tolist(), []
         for start, length in zip(self.block.starts.tolist(), self.block.lengths.tolist()):
-            state = 0
+            state = root
             for word in words[start:start + length]:
                 total = 0.0
-                while (arc := arcs.get(state, none).get(word)) is None:
-                    state, weight = fail[state]
+                while word not in state:
+                    state, weight = state[fail]
                     total += weight
-                state, weight = arc
+                state, weight = state[word]
                 found.append(total + weight)
         return np.array(found)
 
