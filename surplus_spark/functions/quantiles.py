@@ -2,21 +2,19 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one buffer, so on a whole column the final task holds the column.  The exact
-quantiles here are computed in three distributed passes instead:
+quantiles here are found in a few distributed passes instead:
 
 1. one aggregate gives each column's count, min, max, and approximate
    quantiles just below and above each target (``percentile_approx``, whose
    rank error is at most ``n / accuracy``) - a bracket around the exact value;
-2. one aggregate counts, per column and target, the values below the bracket
-   and inside it, checking that the target ranks lie inside (a bracket that
-   fails the check is widened to the whole range);
-3. the values inside the brackets are counted per (target, value) with a
-   partial aggregate, so equal values collapse to one row however common they
-   are; a running sum of the counts, in a window per target over at most about
-   ``6 n / accuracy`` distinct values, gives each value's rank range, and the
-   two order statistics around each target rank are read off.
-
-Passes 2 and 3 read the columns in long form, one (column, value) row per
+2. a radix selection closes in on the value: the bracket is cut into equal
+   parts, the values in each part are counted, and the part that holds the wanted
+   rank, from its smallest to its largest value, is the next bracket.  This repeats
+   until a bracket holds a single value, for all targets in the same passes.
+
+No values are sorted or kept, so equal values cost nothing, and a task holds a few
+counts per target.  A pass makes brackets 128 times narrower, so three or four do for
+billions of rows.  The passes read the columns in long form, one (column, value) row per
 value, so their expressions stay narrow and inside generated code however many
 columns are fitted at once.  Only per-column statistics reach the driver.
 Quantiles interpolate linearly between order statistics at position
@@ -26,12 +24,13 @@ Quantiles interpolate linearly between order statistics at position
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 DEFAULT_ACCURACY = 10000
+PARTS = 128
 
 
 def _valid(c):
@@ -73,103 +72,99 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     stats = df.agg(*aggs).collect()[0]
 
     out: dict[str, dict] = {}
-    targets = []  # (column index, prob index, lo value, hi value, lo rank, hi rank)
+    wanted: dict[int, list[Target]] = {}
     for i, c in enumerate(columns):
-        n = stats[f"n{i}"]
-        out[c] = {"count": n, "min": stats[f"lo{i}"], "max": stats[f"hi{i}"], "quantiles": [None] * len(probs)}
+        n, lo, hi = stats[f"n{i}"], stats[f"lo{i}"], stats[f"hi{i}"]
+        out[c] = {"count": n, "min": lo, "max": hi, "quantiles": [None] * len(probs)}
         if not n:
             continue
         approx = dict(zip(probe, stats[f"a{i}"]))
-        for j, p in enumerate(probs):
-            pos = p * (n - 1)
+        ranks = {}
+        for p in probs:
             lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-            lo_v = stats[f"lo{i}"] if lo_p == 0.0 else approx[lo_p]
-            hi_v = stats[f"hi{i}"] if hi_p == 1.0 else approx[hi_p]
-            targets.append([i, j, lo_v, hi_v, math.floor(pos), math.ceil(pos)])
-
-    if not targets:
-        return out
-
-    def count_brackets(ts):
-        # Long form (column, value): a few narrow aggregates grouped by column stay in
-        # generated code, where one aggregate per target and column would not.
-        long = _long(df, columns, cols)
-        nan = float("nan")
-        lo = [[nan] * len(columns) for _ in probs]
-        hi = [[nan] * len(columns) for _ in probs]
-        for i, j, lo_v, hi_v, _a, _b in ts:
-            lo[j][i], hi[j][i] = float(lo_v), float(hi_v)
-        v, at = F.col("v"), F.col("i") + 1
-        exprs = []
-        for j in range(len(probs)):
-            lo_j = F.element_at(F.array(*[F.lit(x) for x in lo[j]]), at)
-            hi_j = F.element_at(F.array(*[F.lit(x) for x in hi[j]]), at)
-            exprs += [F.count_if(v < lo_j).alias(f"b{j}"),
-                      F.count_if((v >= lo_j) & (v <= hi_j)).alias(f"w{j}")]
-        by_column = {r["i"]: r for r in long.groupBy("i").agg(*exprs).collect()}
-        return {k: ((by_column[i][f"b{j}"], by_column[i][f"w{j}"]) if i in by_column else (0, 0))
-                for k, (i, j, *_rest) in enumerate(ts)}
-
-    counts = count_brackets(targets)
-    below = {}
-    bad = []
-    for k, t in enumerate(targets):
-        b, w = counts[k]
-        if b <= t[4] and b + w >= t[5] + 1:
-            below[k] = b
-        else:
-            bad.append(k)
-    if bad:
-        for k in bad:
-            i = targets[k][0]
-            targets[k][2], targets[k][3] = out[columns[i]]["min"], out[columns[i]]["max"]
-            below[k] = 0
-
-    # Pass 3 in long form too: a (column, value) row falls in at most the brackets of
-    # its own column's targets, numbered t = column * len(probs) + prob.
-    width = len(probs)
-    size = len(columns) * width
-    nan = float("nan")
-    lo_t, hi_t, r1_t, r2_t = [nan] * size, [nan] * size, [0] * size, [0] * size
-    for k, (i, j, lo_v, hi_v, lo_rank, hi_rank) in enumerate(targets):
-        t = i * width + j
-        lo_t[t], hi_t[t] = float(lo_v), float(hi_v)
-        r1_t[t], r2_t[t] = lo_rank - below[k] + 1, hi_rank - below[k] + 1
-
-    def at(values, index):
-        return F.element_at(F.array(*[F.lit(x) for x in values]), index + 1)
-
-    v, i_col = F.col("v"), F.col("i")
-    members = []
-    for j in range(width):
-        t = i_col * width + j
-        members.append(F.when((v >= at(lo_t, t)) & (v <= at(hi_t, t)), t))
-    inside = _long(df, columns, cols).select(F.explode(F.array_compact(F.array(*members))).alias("t"), "v")
-    # Equal values collapse to one (target, value, count) row on the map side, so a
-    # value shared by a large part of the column costs one row, not a hot window.
-    tallies = inside.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
-    upto = tallies.withColumn("cum", F.sum("c").over(
-        Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # The value of rank r is the one whose cumulative count first reaches r.
-    t_col, c, cum = F.col("t"), F.col("c"), F.col("cum")
-    r1, r2 = at(r1_t, t_col), at(r2_t, t_col)
-    keep = ((cum - c < r1) & (cum >= r1)) | ((cum - c < r2) & (cum >= r2))
-    hits = upto.filter(keep).select("t", "v", "c", "cum").collect()
-    picked = {}
-    for r in hits:
-        for rn in (r1_t[r.t], r2_t[r.t]):
-            if r.cum - r.c < rn <= r.cum:
-                picked[(r.t, rn)] = r.v
-
-    for k, (i, j, _lo, _hi, lo_rank, hi_rank) in enumerate(targets):
+            for rank in (math.floor(p * (n - 1)), math.ceil(p * (n - 1))):
+                ranks[rank] = Target(rank, lo if lo_p == 0.0 else approx[lo_p], hi if hi_p == 1.0 else approx[hi_p])
+        wanted[i] = list(ranks.values())
+
+    _select(_long(df, columns, cols), wanted, {i: (out[columns[i]]["min"], out[columns[i]]["max"]) for i in wanted})
+    for i, targets in wanted.items():
+        value = {t.rank: t.lo for t in targets}
         n = out[columns[i]]["count"]
-        pos = probs[j] * (n - 1)
-        a = picked[(i * width + j, lo_rank - below[k] + 1)]
-        b = picked[(i * width + j, hi_rank - below[k] + 1)]
-        out[columns[i]]["quantiles"][j] = _lerp(a, b, pos - lo_rank)
+        for j, p in enumerate(probs):
+            pos = p * (n - 1)
+            out[columns[i]]["quantiles"][j] = _lerp(value[math.floor(pos)], value[math.ceil(pos)], pos - math.floor(pos))
     return out
 
 
+@dataclass
+class Target:
+    """A wanted rank (from 0), the bracket that should hold its value, and how many values lie below that, once known."""
+    rank: int
+    lo: float
+    hi: float
+    below: int | None = None
+
+    def found(self) -> bool:
+        return self.below is not None and self.lo == self.hi
+
+
+def _select(long: DataFrame, wanted: dict[int, list[Target]], ranges: dict[int, tuple[float, float]]) -> None:
+    """Narrow every target's bracket in ``wanted``, by column, to the value of its rank.
+
+    Equal parts hardly help where values differ by many orders of magnitude, so from the
+    fourth pass on every other pass cuts the range of magnitudes instead.
+    """
+    passes = 0
+    while any(not t.found() for targets in wanted.values() for t in targets):
+        by_magnitude, passes = passes > 2 and passes % 2 == 1, passes + 1
+        open_ = {i: [t for t in targets if not t.found()] for i, targets in wanted.items()}
+        size = max(wanted) + 1
+
+        def of_column(numbers: dict[int, float]) -> Column:
+            return F.element_at(F.array(*[F.lit(float(numbers.get(i, math.nan))) for i in range(size)]), F.col("i") + 1)
+
+        entries = []
+        for k in range(max(map(len, open_.values()))):
+            own = {i: targets[k] for i, targets in open_.items() if k < len(targets)}
+            lo, hi = (of_column({i: getattr(t, side) for i, t in own.items()}) for side in ("lo", "hi"))
+            v, start, end = (_magnitude(c) if by_magnitude else c for c in (F.col("v"), lo, hi))
+            share = (v - start) / F.nullif(end - start, F.lit(0.0))
+            # A share that is no number lies between infinite ends, or its range has overflowed.
+            inner = F.when(F.isnan(share), PARTS // 2).otherwise(F.least(F.floor(share * PARTS), F.lit(PARTS - 1)))
+            part = F.when(F.col("v") < lo, -1).when(F.col("v") == lo, 0).when(F.col("v") == hi, PARTS - 1).when(F.col("v") < hi, inner)
+            entries.append(F.struct(F.lit(k).alias("k"), F.when(~F.isnan(lo), part).cast("int").alias("part")))
+        counted = long.select("i", "v", F.inline(F.array(*entries))).where("part is not null").groupBy("i", "k", "part").agg(
+            F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        parts: dict[tuple[int, int], list] = {}
+        for row in sorted(counted.collect(), key=lambda r: r["part"]):
+            parts.setdefault((row["i"], row["k"]), []).append(row)
+        for i, targets in open_.items():
+            for k, target in enumerate(targets):
+                _narrow(target, parts.get((i, k), []), ranges[i])
+
+
+def _magnitude(v: Column) -> Column:
+    """A number's place among all powers of two, in the order of the numbers: negative, zero, positive."""
+    return F.when(v == 0, F.lit(0.0)).otherwise(F.signum(v) * (F.log2(F.abs(v)) + F.lit(1100.0)))
+
+
+def _narrow(target: Target, parts: list, whole: tuple[float, float]) -> None:
+    """Move the target's bracket to the part that holds its rank, or to the whole column if none does."""
+    upto = target.below or 0
+    for row in parts:
+        if row["part"] < 0:
+            # Known from the first pass on.
+            upto = row["n"]
+        elif target.rank < upto + row["n"]:
+            if target.rank >= upto:
+                target.lo, target.hi, target.below = row["lo"], row["hi"], upto
+                return
+            break
+        else:
+            upto += row["n"]
+    target.lo, target.hi, target.below = *whole, 0
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
     """As :func:`exact_quantiles`, with quantiles from ``percentile_approx`` in one pass.

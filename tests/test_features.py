@@ -123,3 +123,21 @@ def test_csv_missing_path_is_an_error(spark, scratch):
     from surplus_spark.sources import files
     with pytest.raises(Exception):
         files.read_training_csv(spark, scratch + "/missing").count()
+
+
+def test_exact_quantiles_of_odd_columns(spark):
+    pick = np.random.default_rng(5)
+    inf, n = float("inf"), 3000
+    columns = {
+        "wide": pick.normal(size=n) * 10.0 ** pick.integers(-300, 300, n), "ends": np.where(pick.random(n) < 0.3, inf, pick.normal(size=n)),
+        "both": np.where(pick.random(n) < 0.3, inf, np.where(pick.random(n) < 0.4, -inf, 1e308 * pick.uniform(-1, 1, n))),
+        "same": np.full(n, 7.0), "two": np.where(pick.random(n) < 0.5, 1.0, np.nextafter(1.0, 2)), "many": pick.integers(0, 5, n).astype(float)}
+    rows = list(zip(*(c.tolist() for c in columns.values())))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    for accuracy in (20, 10_000):
+        got = exact_quantiles(df, list(columns), [0.0, 0.25, 0.5, 0.901, 1.0], accuracy)
+        for name, values in columns.items():
+            ordered = np.sort(values)
+            for p, found in zip((0.0, 0.25, 0.5, 0.901, 1.0), got[name]["quantiles"]):
+                low, high = ordered[int(np.floor(p * (n - 1)))], ordered[int(np.ceil(p * (n - 1)))]
+                assert low <= found <= high or np.isinf(low), (name, p)
