@@ -35,6 +35,27 @@ MODEL_FEATURES = SCALED_FEATURES + feat.FLAG_COLUMNS
 TARGET = "recommended_investment_ratio"
 
 
+# Features that the labelling rule computes on its way to the target.
+RULE_STEPS = ("market_return", "adjusted_return", "highest_debt_rate", "age_factor")
+# Groups of features that can be left out together.
+FEATURE_GROUPS = {
+    "debt_service": ("estimated_monthly_payment", "debt_service_ratio"),
+    "risk_premium": ("risk_premium",),
+    "volatility": ("volatility_low", "volatility_high"),
+    "age_risk": ("age_high_risk_capacity", "age_low_risk_capacity"),
+    "stability": ("financial_stability_score",),
+    "liquidity": ("emergency_fund_needed", "liquidity_ratio"),
+}
+
+
+def choose_features(exclusions: tuple[str, ...] = RULE_STEPS, **groups: bool) -> list[str]:
+    """The model's features in their order, less ``exclusions`` and the groups that are switched off."""
+    if unknown := {*exclusions} - {*MODEL_FEATURES} | {*groups} - {*FEATURE_GROUPS}:
+        raise ValueError(f"no such feature or group: {', '.join(sorted(unknown))}")
+    left_out = {*exclusions, *(f for group, on in groups.items() if not on for f in FEATURE_GROUPS[group])}
+    return [f for f in MODEL_FEATURES if f not in left_out]
+
+
 class NotFittedError(RuntimeError):
     """Raised when a stage is used or saved before it was fitted."""
 
@@ -98,6 +119,22 @@ class FlagEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return df.withColumns(feat.flag_columns())
 
 
+class FeatureChooser(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Keeps the chosen features of a model-ready row, in their order, with its id, split and target if it has them."""
+
+    features = Param(Params._dummy(), "features", "features to keep", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, features: list[str] | None = None):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        every = model_columns(df, "split" in df.columns, TARGET in df.columns)
+        chosen = self.getOrDefault(self.features)
+        return every.select(*[c for c in every.columns if c in chosen or c not in MODEL_FEATURES])
+
+
 class _ScalerParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "columns to scale", TypeConverters.toListString)
     splitCol = Param(Params._dummy(), "splitCol", "column naming each row's split", TypeConverters.toString)

@@ -101,6 +101,24 @@ def store_dataset(spark: SparkSession, table: DataFrame, out_dir: str | None = N
     return state, spark.read.parquet(f"{out_dir}/data").select(*data.columns)
 
 
+def configured_dataset(spark: SparkSession, root: str, exclusions: tuple[str, ...] = prep.RULE_STEPS, **groups: bool) -> DataFrame:
+    """The model-ready data set with chosen features; by default without those the labelling rule goes through."""
+    return store_configured_dataset(spark, stable_training_table(spark, root), prep.choose_features(exclusions, **groups))[1]
+
+
+def store_configured_dataset(spark: SparkSession, table: DataFrame, features: list[str], out_dir: str | None = None):
+    """``(state, data)``: as :func:`store_dataset`, for ``features`` alone.  The state ends by choosing them,
+    so rows that it transforms later get the same columns.  What is left out changes no other value."""
+    out_dir = out_dir or new_work_dir(spark, "configured-dataset")
+    split = with_split(table)
+    fitted = prep.preprocessing_pipeline().fit(split)
+    state = prep.PipelineModel(stages=[*fitted.stages, prep.FeatureChooser(features=features)])
+    data = state.transform(split)
+    data.write.partitionBy("split").parquet(f"{out_dir}/data")
+    prep.save_state(state, f"{out_dir}/state")
+    return state, spark.read.parquet(f"{out_dir}/data").select(*data.columns)
+
+
 def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     return ml_dataset(spark, root).drop("split", prep.TARGET)
 

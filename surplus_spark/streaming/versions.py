@@ -7,6 +7,8 @@ the path, so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -30,8 +32,24 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version_path(spark: SparkSession, table_dir: str, below: int | None = None) -> str:
+def bucket_paths(spark: SparkSession, table_dir: str, below: int | None = None) -> dict[int, str]:
+    """The folder of each bucket's newest complete version, of those before ``below`` if given."""
     versions = [v for v in committed_versions(spark, table_dir) if below is None or v < below]
     if not versions:
         raise FileNotFoundError(f"no complete version under {table_dir}")
-    return version_path(table_dir, versions[-1])
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = {}
+    for version in versions:
+        root = jvm.org.apache.hadoop.fs.Path(version_path(table_dir, version))
+        for status in root.getFileSystem(conf).listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                found[int(name[7:])] = f"{version_path(table_dir, version)}/{name}"
+    return found
+
+
+def remove_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete folders that the calling run has written."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(conf).delete(path, True)

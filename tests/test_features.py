@@ -141,3 +141,19 @@ def test_exact_quantiles_of_odd_columns(spark):
             for p, found in zip((0.0, 0.25, 0.5, 0.901, 1.0), got[name]["quantiles"]):
                 low, high = ordered[int(np.floor(p * (n - 1)))], ordered[int(np.ceil(p * (n - 1)))]
                 assert low <= found <= high or np.isinf(low), (name, p)
+
+
+def test_configured_dataset_leaves_other_values_alone(spark, sf001, scratch):
+    full = jobs.ml_dataset(spark, sf001)
+    default = jobs.configured_dataset(spark, sf001)
+    assert default.columns == [c for c in full.columns if c not in prep.RULE_STEPS] and len(default.columns) == 39
+    assert default.exceptAll(full.select(*default.columns)).count() == 0 == full.select(*default.columns).exceptAll(default).count()
+    assert jobs.configured_dataset(spark, sf001, ()).columns == full.columns
+    features = prep.choose_features((), liquidity=False, risk_premium=False)
+    assert set(prep.MODEL_FEATURES) - set(features) == {"emergency_fund_needed", "liquidity_ratio", "risk_premium"}
+    table = jobs.stable_training_table(spark, sf001)
+    _, data = jobs.store_configured_dataset(spark, table, features, scratch + "/chosen")
+    new = prep.load_state(scratch + "/chosen/state").transform(table.drop(prep.TARGET))
+    assert new.columns == ["row_id", *features] and new.exceptAll(data.select(*new.columns)).count() == 0
+    with pytest.raises(ValueError):
+        prep.choose_features((prep.TARGET,))
