@@ -228,15 +228,36 @@ def decode(ids: Column, bpe: ByteBpe) -> Column:
     return run(ids)
 
 
+def digest_of(ids: list[int]) -> str:
+    return sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
 def ids_sha256(ids: Column) -> Column:
     """SHA-256 of the ids in decimal, joined by spaces: the same for the same ids in any tool."""
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        return pa.array(by_list(lists, lambda i: sha256(" ".join(map(str, i)).encode()).hexdigest()), pa.string())
+        return pa.array(by_list(lists, digest_of), pa.string())
 
     return run(ids)
 
 
+def token_digests(text: Column, bpe: ByteBpe) -> Column:
+    """A struct for each text: ``n_tokens``, ``ids_sha256`` as :func:`ids_sha256` gives it, and ``decoded_sha256``,
+    the checksum of the bytes decoded from the ids.  Ids never leave the worker."""
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def run(texts: pa.Array) -> pa.Array:
+        found = []
+        for i in range(0, len(texts), SLICE_TEXTS):
+            for data in bpe.encode(texts.slice(i, SLICE_TEXTS).to_pylist()):
+                ids = np.frombuffer(data, "<i4").tolist()
+                found.append((len(ids), digest_of(ids), sha256(bpe.decode(ids)).hexdigest()))
+        counts, own, decoded = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(own, pa.string()), pa.array(decoded, pa.string())],
+                                          names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every row."""
     return id_and_text(docs, id_col, text_col).select("doc_id", encode(F.col("text"), bpe).alias("ids"))

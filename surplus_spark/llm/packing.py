@@ -87,9 +87,9 @@ class WordEncoder:
         return [joined[i:j] for i, j in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker; its memo serves one task at a time.
+    """The encoder of a Python worker, kept until its task ends.
 
     Spark gives every core its task, so the tokenizer starts no threads of its own.
     """
@@ -131,7 +131,8 @@ def cut_documents(
                  pa.array(lengths, pa.int64()), pa.array(parts, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"])
         # The worker lives on, perhaps for tasks of another kind.
-        encoder.memo.clear()
+        del encoder
+        word_encoder.cache_clear()
         pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, PIECES.format(id=texts.schema["doc_id"].dataType.simpleString()))

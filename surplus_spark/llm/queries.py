@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surplus_spark.llm import (bits, byte_bpe, license_scan, line_dedup, line_quality, ngram_lm, packing, pseudonyms, ranked_search,
-                               simhash_dedup, substring_dedup, token_alignment, warc)
+                               simhash_dedup, substring_dedup, text, token_alignment, warc)
 from surplus_spark.session import new_work_dir
 from surplus_spark.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers take fewer documents at a time than Spark's 10,000 rows, since texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages as WARC files, read them back, and list what each page became."""
     pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
@@ -70,10 +75,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level token count of every document, and checksums of its ids and of the text decoded from them."""
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
-    encoded = byte_bpe.encode_documents(read_table(spark, root, "documents", ["doc_id", "text"]), bpe)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), bpe), 256).alias("decoded_sha256"))
+    docs = text.id_and_text(read_table(spark, root, "documents"), "doc_id", "text")
+    return docs.select("doc_id", byte_bpe.token_digests(F.col("text"), bpe).alias("found")).select("doc_id", "found.*")
 
 
 def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
