@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surplus_spark.llm import line_dedup, line_quality, packing, pseudonyms, simhash_dedup
-from surplus_spark.llm.queries import pseudonym_key, vocabulary
+from surplus_spark.llm.queries import pseudonym_key, small_batches, vocabulary
 from surplus_spark.session import new_work_dir
 from surplus_spark.sources.tables import read_table
 
@@ -22,6 +22,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop bad lines, and documents that lose too much or are of poor quality."""
+    small_batches(spark)
     return measured(line_quality.keep_good_documents(docs))
 
 
@@ -32,6 +33,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash_dedup.keep_one_per_group(docs)
 
 
@@ -42,6 +44,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenise, cut and pack: one row per piece, with its ids and its place in a sequence."""
+    small_batches(spark)
     return packing.pack(packing.cut_documents(docs, vocabulary("word_bpe_49k.json")))
 
 
