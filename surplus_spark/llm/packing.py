@@ -89,7 +89,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of a Python worker, kept until its task ends.
+    """One encoder per Python worker, whose memo serves all of its tasks.
 
     Spark gives every core its task, so the tokenizer starts no threads of its own.
     """
@@ -99,12 +99,15 @@ def word_encoder(definition: str) -> WordEncoder:
 
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    keep_encoder: bool = True,
 ) -> DataFrame:
     """The documents' ids, each closed by ``end_id``, in pieces of at most ``capacity`` tokens.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids before the piece),
     ``length`` and ``ids`` (little-endian 32-bit numbers).  A null or empty text
-    is one piece that holds ``end_id`` alone.
+    is one piece that holds ``end_id`` alone.  A Python worker keeps its encoder, with
+    the words it knows, for its next task, unless ``keep_encoder`` is off: that costs
+    time, but leaves the memory to whatever the worker does next.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
@@ -130,10 +133,10 @@ def cut_documents(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                  pa.array(lengths, pa.int64()), pa.array(parts, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"])
-        # The worker lives on, perhaps for tasks of another kind.
-        del encoder
-        word_encoder.cache_clear()
-        pa.default_memory_pool().release_unused()
+        if not keep_encoder:
+            del encoder
+            word_encoder.cache_clear()
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, PIECES.format(id=texts.schema["doc_id"].dataType.simpleString()))
 
