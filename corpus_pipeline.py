@@ -45,7 +45,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenise, cut and pack: one row per piece, with its ids and its place in a sequence."""
     small_batches(spark)
-    return packing.pack(packing.cut_documents(docs, vocabulary("word_bpe_49k.json")))
+    return packing.pack(packing.cut_documents(docs, vocabulary("word_bpe_49k.json"), keep_encoder=False))
 
 
 STAGES = [
