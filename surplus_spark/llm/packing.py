@@ -27,7 +27,9 @@ from tokenizers import Tokenizer
 from surplus_spark.llm.text import id_and_text
 from surplus_spark.session import new_work_dir
 
-MEMO_WORDS = 250_000
+MEMO_WORDS = 1_000_000
+# For workers that have other work to do.
+SMALL_MEMO_WORDS = 250_000
 SLICE_TEXTS = 2048
 LINE_WORDS = 100
 MARK = "\x01"
@@ -43,7 +45,8 @@ class WordEncoder:
     kept in a memo of bounded size.  Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_words: int = MEMO_WORDS) -> None:
+        self.memo_words = memo_words
         self.tokenizer = Tokenizer.from_str(definition)
         sample = "Some words, 12 and more.\nA line's end"
         self.by_word = self._ids([sample])[0] == b"".join(self._ids(self._split(sample)))
@@ -72,7 +75,7 @@ class WordEncoder:
 
     def _encode_words(self, texts: pa.StringArray) -> list[bytes]:
         """Arrow splits the texts and joins the ids again; only the different words of a slice are looked up."""
-        if len(self.memo) > MEMO_WORDS:
+        if len(self.memo) > self.memo_words:
             self.memo.clear()
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.values.dictionary_encode()
@@ -88,13 +91,13 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, memo_words: int) -> WordEncoder:
     """One encoder per Python worker, whose memo serves all of its tasks.
 
     Spark gives every core its task, so the tokenizer starts no threads of its own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(definition)
+    return WordEncoder(definition, memo_words)
 
 
 def cut_documents(
@@ -114,7 +117,7 @@ def cut_documents(
     texts = id_and_text(docs, id_col, text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
+        encoder = word_encoder(definition, MEMO_WORDS if keep_encoder else SMALL_MEMO_WORDS)
         end = np.uint32(end_id).tobytes()
         step = 4 * capacity
         # Slices bound what is in memory beside the batch itself.
