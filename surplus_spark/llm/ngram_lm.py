@@ -8,7 +8,8 @@ The model grows with the data, so it is never held in one place.  Documents lie
 blocks, and a block gets the counts of just the words and runs in it.  It sends their
 keys, in order, to cells that hold a range of all keys each; a cell adds up what the
 blocks sent and answers every block in the order of its keys, so that no key travels
-back.  Keys are 64-bit hashes, evenly spread whatever the text.
+back.  Keys are hashes, evenly spread whatever the text, and as long as the number of
+tokens needs for one run in 16 million to be taken for another.
 
 From the answers a block builds a backoff automaton.  Its states are histories; an arc
 reads a word with its log-probability, and the failure arc of a state leads to the next
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +35,20 @@ from surplus_spark.session import new_work_dir
 BLOCK_CHARS = 2_000_000
 # A cell adds up as many keys as this many blocks have.
 CELL_BLOCKS = 2
-# The end of a text counts as a token; no word is empty.
-END = b""
+# The end of a text counts as a token; no word has a capital of A-Z.
+END = "END"
+# Bits of a key beyond those that number all runs.
+SPARE_BITS = 24
 DISCOUNT = 0.75
+# Tokens that the automaton reads one by one, while it reads all such stretches of a block at once.
+STRETCH = 64
 LEAST_RUN = 2
-BLOCK = "block long, docs array<struct<doc_id: {id}, learned: boolean, tokens: long>>, words binary, codes binary"
+BLOCK = "block long, tokens long, docs array<struct<doc_id: {id}, learned: boolean, tokens: long>>, words binary, codes binary"
 SENT = "cell long, block long, keys binary, numbers binary"
 ANSWER = "block long, cell long, sums binary, first binary, words long, tokens double"
 SCORED = "doc_id {id}, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def tokens(text: str) -> list[bytes]:
-    """Words of a text, with A-Z in lower case, and the end."""
-    return [*text.encode("utf-8", "surrogatepass").lower().split(), END]
-
-
 def run_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Even keys of runs, from those of their histories and last words."""
     mixed = history * np.uint64(0x9E3779B97F4A7C15) + word
@@ -56,19 +57,32 @@ def run_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) & ~np.uint64(1)
 
 
-def coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Odd keys of the different words, the number of each token's word among them, and tokens per text."""
-    numbers: dict[bytes, int] = {}
-    parts, sizes = [], []
-    for text in texts:
-        found = tokens(text)
-        for word in found:
-            if word not in numbers:
-                numbers[word] = len(numbers)
-        parts.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
-        sizes.append(len(found))
-    keys = np.fromiter((xxh64_intdigest(word) | 1 for word in numbers), np.uint64, len(numbers))
-    return keys, np.concatenate(parts), np.array(sizes, np.int64)
+def coded(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The different words with A-Z in lower case, one a line, the number of each token's word, and tokens per text."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), END, " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    found = split.flatten().dictionary_encode()
+    sizes = pc.list_value_length(split).to_numpy().astype(np.int64)
+    words = pa.ListArray.from_arrays(pa.array([0, len(found.dictionary)], pa.int32()), found.dictionary)
+    return pc.binary_join(words, "\n")[0].as_buffer().to_pybytes(), found.indices.to_numpy().astype(np.uint32), sizes
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the place of each key among them.
+
+    Sorting numbers is much faster than sorting their places, so the places are put
+    into the last bits of the keys.  If that mixes up two keys, they are sorted anew.
+    """
+    last = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~last | np.arange(len(keys), dtype=np.uint64)) & last).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[new], at
 
 
 class Block:
@@ -79,27 +93,32 @@ class Block:
     three that end there; ``has_two`` and ``has_three`` say where the text has them.
     """
 
-    def __init__(self, words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> None:
+    def __init__(self, words: bytes, codes: np.ndarray, lengths: np.ndarray, bits: int = 64) -> None:
         self.lengths = lengths
         self.starts = np.cumsum(self.lengths) - self.lengths
-        word = words[codes]
+        # Keys of words are odd, and those of runs even.
+        word = np.fromiter(map(xxh64_intdigest, words.split(b"\n")), np.uint64)[codes] | np.uint64(1)
         place = np.arange(len(word)) - np.repeat(self.starts, self.lengths)
         self.has_two, self.has_three = place > 0, place > 1
         two = run_keys(np.roll(word, 1), word)
         three = run_keys(np.roll(two, 1), word)
         every = np.concatenate([word, two[self.has_two], three[self.has_three]])
-        self.keys, at = np.unique(every, return_inverse=True)
+        self.keys, at = ranked(every & ~np.uint64((1 << 64 - bits) - 1) | every & np.uint64(1))
         at = at.astype(np.int32)
         self.one, self.two, self.three = at[:len(word)], np.zeros(len(word), np.int32), np.zeros(len(word), np.int32)
         self.two[self.has_two] = at[len(word):len(word) + self.has_two.sum()]
         self.three[self.has_three] = at[len(at) - self.has_three.sum():]
 
     def steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For runs of two and of three: the tokens that end one, its place and that of its history."""
+        """For the different runs of two and of three: a token that ends the run, its place and that of its history."""
         found = []
         for has, run, history in ((self.has_two, self.two, self.one), (self.has_three, self.three, self.two)):
-            at = np.flatnonzero(has)
-            found.append((at, run[at], history[at - 1]))
+            token = np.full(len(self.keys), -1)
+            ends = np.flatnonzero(has)
+            token[run[ends]] = ends
+            different = np.flatnonzero(token >= 0)
+            at = token[different]
+            found.append((at, different, history[at - 1]))
         return found
 
     def learned(self, learns: np.ndarray) -> np.ndarray:
@@ -119,71 +138,81 @@ class Block:
         """For each key, the discounted counts of the runs after it, of those that ``first`` marks."""
         total = np.zeros(len(self.keys))
         for _, run, history in self.steps():
-            different, at = np.unique(run, return_index=True)
-            kept = first[different] & (counts[different] >= LEAST_RUN)
-            total += np.bincount(history[at[kept]], counts[different[kept]] - DISCOUNT, len(total))
+            kept = first[run] & (counts[run] >= LEAST_RUN)
+            total += np.bincount(history[kept], counts[run[kept]] - DISCOUNT, len(total))
         return total
 
 
 class BackoffAutomaton:
     """States for the histories of a block that have runs in the model, and arcs for those runs.
 
-    A state is a dictionary of arcs: from a word to the next state and the log-probability.
-    Its failure arc stands under ``FAIL``.  ``root`` is the empty history, with an arc for
-    every word of the block.  States are numbered by the places of their histories among
-    the block's keys, plus one, while arcs are put in.
+    State 0 is the empty history, with an arc for every word of the block.  ``arcs`` has
+    the state and word of each arc in order, ``leads`` its next state and ``chances`` its
+    log-probability.  ``shorter`` and ``passed`` have each state's failure arc: the
+    next shorter history and the logarithm of what is left for it.
     """
 
-    FAIL = -1
-
     def __init__(self, block: Block, counts: np.ndarray, given: np.ndarray, norm: float) -> None:
         self.block = block
         state = given > 0
-        names = np.where(state, np.arange(1, len(given) + 1), 0)
-        # What the failure arc of a history weighs, and where it leads.
+        names = np.where(state, np.cumsum(state), 0)
         passed = 1 - given / np.maximum(counts, 1)
-        words = np.unique(block.one)
+        words = np.flatnonzero(np.bincount(block.one, minlength=len(given)))
         chance = np.zeros(len(given))
         chance[words] = (counts[words] + 1) / norm
-        places = np.flatnonzero(state)
-        self.states: dict[int, dict[int, tuple[dict, float]]] = {name: {} for name in [0, *names[places].tolist()]}
-        self.root = self.states[0]
         after, shorter = names.copy(), np.zeros(len(given), np.int64)
+        arcs = [(np.zeros(len(words), np.int64), words, words)]
         for size, (at, run, history) in enumerate(block.steps(), 1):
-            different, first = np.unique(run, return_index=True)
-            at, history = at[first], history[first]
             word = block.one[at]
             # The run without its first word: its last word, or the last two.
             rest = word if size == 1 else block.two[at]
-            own = np.where(counts[different] >= LEAST_RUN, counts[different] - DISCOUNT, 0) / np.maximum(counts[history], 1)
-            chance[different] = own + np.where(state[history], passed[history], 1) * chance[rest]
+            own = np.where(counts[run] >= LEAST_RUN, counts[run] - DISCOUNT, 0) / np.maximum(counts[history], 1)
+            chance[run] = own + np.where(state[history], passed[history], 1) * chance[rest]
             # No history is longer than two words.
-            after[different] = np.where((names[different] > 0) & (size == 1), names[different], after[rest])
-            shorter[different] = names[rest]
-            kept = (counts[different] >= LEAST_RUN) & state[history]
-            self._add(names[history[kept]], word[kept], after[different[kept]], chance[different[kept]])
-        self._add(np.zeros(len(words), np.int64), words, after[words], chance[words])
-        self._add(names[places], np.full(len(places), self.FAIL), shorter[places], passed[places])
-
-    def _add(self, states: np.ndarray, words: np.ndarray, leads: np.ndarray, chances: np.ndarray) -> None:
-        known = self.states
-        for state, word, lead, weight in zip(states.tolist(), words.tolist(), leads.tolist(), np.log10(chances).tolist()):
-            known[state][word] = (known[lead], weight)
+            after[run] = np.where((names[run] > 0) & (size == 1), names[run], after[rest])
+            shorter[run] = names[rest]
+            kept = (counts[run] >= LEAST_RUN) & state[history]
+            arcs.append((names[history[kept]], word[kept], run[kept]))
+        states, words, runs = map(np.concatenate, zip(*arcs))
+        arcs = states << 32 | words
+        order = np.argsort(arcs)
+        runs = runs[order]
+        self.arcs, self.leads, self.chances = arcs[order], after[runs], np.log10(chance[runs])
+        self.shorter, self.passed = np.append(0, shorter[state]), np.append(0.0, np.log10(passed[state]))
+
+    def _arc(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arc of each state and word, and whether there is one."""
+        wanted = state << 32 | word
+        arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+        return arc, self.arcs[arc] == wanted
 
     def read(self) -> np.ndarray:
-        """Log10 probability of every token, each text read from left to right."""
-        root, fail = self.root, self.FAIL
-        words, found = self.block.one.tolist(), []
-        for start, length in zip(self.block.starts.tolist(), self.block.lengths.tolist()):
-            state = root
-            for word in words[start:start + length]:
-                total = 0.0
-                while word not in state:
-                    state, weight = state[fail]
-                    total += weight
-                state, weight = state[word]
-                found.append(total + weight)
-        return np.array(found)
+        """Log10 probability of every token, read from left to right.
+
+        No state has more than two words, so a stretch of tokens that is read from two
+        tokens before it gets the same states as in a reading of the whole text.
+        """
+        words = np.pad(self.block.one.astype(np.int64), (2, STRETCH), "edge")
+        begins = np.zeros(len(words), bool)
+        begins[self.block.starts + 2] = True
+        found = np.zeros(len(words))
+        at = np.arange(0, len(self.block.one), STRETCH)
+        state = np.zeros(len(at), np.int64)
+        for _ in range(STRETCH + 2):
+            state[begins[at]] = 0
+            word, total = words[at], np.zeros(len(at))
+            arc, known = self._arc(state, word)
+            fails = np.flatnonzero(~known)
+            while len(fails):
+                total[fails] += self.passed[state[fails]]
+                state[fails] = self.shorter[state[fails]]
+                arc[fails], known = self._arc(state[fails], word[fails])
+                fails = fails[~known]
+            # The two tokens before a stretch are written again at the end of the stretch before.
+            found[at] = total + self.chances[arc]
+            state = self.leads[arc]
+            at += 1
+        return found[2:len(self.block.one) + 2]
 
 
 def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.DataFrame:
@@ -196,15 +225,23 @@ def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.D
         "numbers": [compressed(numbers[i:j]) for i, j in zip(start, ends)]})
 
 
+def planes(values: np.ndarray) -> np.ndarray:
+    """All first bytes before all second ones, and so on; the last are mostly zero."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(decompressed(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def packed_keys(keys: np.ndarray) -> bytes:
-    """Ordered keys by their differences, all first bytes before all second ones; the last are mostly zero."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return compressed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+    """Ordered keys by their differences."""
+    return compressed(planes(np.diff(keys, prepend=np.uint64(0))))
 
 
 def unpacked_keys(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(decompressed(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -215,10 +252,11 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """
     parts = [unpacked_keys(k) for k in rows["keys"]]
     ends = np.cumsum([len(p) for p in parts])
-    different, one, at = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+    different, at = ranked(np.concatenate(parts))
     sums = np.bincount(at, np.concatenate([decompressed(n, np.float64) for n in rows["numbers"]]), len(different))
-    first = np.zeros(ends[-1], bool)
-    first[one] = True
+    one = np.empty(len(different), np.int64)
+    one[at] = np.arange(len(at))
+    first = one[at] == np.arange(len(at))
     spans = list(zip([0, *ends[:-1]], ends))
     word = (different & np.uint64(1)) > 0
     once = np.arange(len(rows)) == 0
@@ -247,17 +285,18 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Texts as numbers of their words, a row for each block."""
     number = 0
     for part in slices(batches, BLOCK_CHARS):
-        words, codes, sizes = coded(part.column(1).to_pylist())
+        words, codes, sizes = coded(part.column(1))
         docs = pa.StructArray.from_arrays([part.column(0), part.column(2), pa.array(sizes)], names=["doc_id", "learned", "tokens"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-             pa.array([compressed(words)], pa.binary()), pa.array([compressed(codes)], pa.binary())], names=["block", "docs", "words", "codes"])
+            [pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([len(codes)]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+             pa.array([pa.compress(words, "zstd", asbytes=True)], pa.binary()), pa.array([compressed(planes(codes))], pa.binary())],
+            names=["block", "tokens", "docs", "words", "codes"])
         number += 1
 
 
-def _opened(row: pd.Series) -> tuple[pd.DataFrame, Block]:
+def _opened(row: pd.Series, bits: int) -> tuple[pd.DataFrame, Block]:
     docs = pd.DataFrame(list(row["docs"]), columns=["doc_id", "learned", "tokens"])
-    return docs, Block(decompressed(row["words"], np.uint64), decompressed(row["codes"], np.uint32), docs["tokens"].to_numpy(np.int64))
+    return docs, Block(decompressed(row["words"], np.uint8).tobytes(), from_planes(row["codes"], np.uint32), docs["tokens"].to_numpy(np.int64), bits)
 
 
 def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,22 +314,25 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     path = new_work_dir(spark, "coded-texts")
     texts.mapInArrow(_coded_blocks, BLOCK.format(id=id_type)).write.parquet(path)
     blocks = spark.read.parquet(path)
-    cells = -(-blocks.count() // CELL_BLOCKS) or 1
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    cells = -(-n_blocks // CELL_BLOCKS) or 1
+    # A token ends one run of two words and one of three at most.
+    bits = min((2 * n_tokens).bit_length() + SPARE_BITS, 64)
 
     def send_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, row in (row for rows in batches for row in rows.iterrows()):
-            docs, block = _opened(row)
+            docs, block = _opened(row, bits)
             yield dealt(row["block"], block.keys, block.learned(docs["learned"].to_numpy(bool)), cells)
 
     def send_given(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        _, block = _opened(rows.iloc[0])
+        _, block = _opened(rows.iloc[0], bits)
         counts, first = _answer(answers, 1)
         # A history of a run in the model is as frequent as the run, so none is left out here.
         at = block.histories(counts)
         return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], cells)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        docs, block = _opened(rows.iloc[0])
+        docs, block = _opened(rows.iloc[0], bits)
         counts, _ = _answer(answers, 1)
         given = np.zeros(len(counts))
         given[block.histories(counts)] = _answer(answers, 2)[0]
