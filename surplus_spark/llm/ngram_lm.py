@@ -40,9 +40,12 @@ END = "END"
 # Bits of a key beyond those that number all runs.
 SPARE_BITS = 24
 DISCOUNT = 0.75
+# Counts and their sums less discounts are multiples of this.
+UNIT = 0.25
 # Tokens that the automaton reads one by one, while it reads all such stretches of a block at once.
 STRETCH = 64
 LEAST_RUN = 2
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BLOCK = "block long, tokens long, docs array<struct<doc_id: {id}, learned: boolean, tokens: long>>, words binary, codes binary"
 SENT = "cell long, block long, keys binary, numbers binary"
 ANSWER = "block long, cell long, sums binary, first binary, words long, tokens double"
@@ -222,7 +225,7 @@ def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.D
     ends = [*start[1:], len(keys)]
     return pd.DataFrame({
         "cell": to.astype(np.int64), "block": block, "keys": [packed_keys(keys[i:j]) for i, j in zip(start, ends)],
-        "numbers": [compressed(numbers[i:j]) for i, j in zip(start, ends)]})
+        "numbers": [packed_numbers(numbers[i:j]) for i, j in zip(start, ends)]})
 
 
 def planes(values: np.ndarray) -> np.ndarray:
@@ -244,6 +247,15 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Counts, discounted or not, as whole numbers of ``UNIT``."""
+    return compressed(planes((numbers / UNIT).astype(np.uint64)))
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    return from_planes(data, np.uint64) * UNIT
+
+
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """For each block, the sums over all blocks of the numbers sent with its keys.
 
@@ -253,7 +265,7 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     parts = [unpacked_keys(k) for k in rows["keys"]]
     ends = np.cumsum([len(p) for p in parts])
     different, at = ranked(np.concatenate(parts))
-    sums = np.bincount(at, np.concatenate([decompressed(n, np.float64) for n in rows["numbers"]]), len(different))
+    sums = np.bincount(at, np.concatenate([unpacked_numbers(n) for n in rows["numbers"]]), len(different))
     one = np.empty(len(different), np.int64)
     one[at] = np.arange(len(at))
     first = one[at] == np.arange(len(at))
@@ -261,7 +273,7 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     word = (different & np.uint64(1)) > 0
     once = np.arange(len(rows)) == 0
     return pd.DataFrame({
-        "block": rows["block"], "cell": rows["cell"], "sums": [compressed(sums[at[i:j]]) for i, j in spans],
+        "block": rows["block"], "cell": rows["cell"], "sums": [packed_numbers(sums[at[i:j]]) for i, j in spans],
         "first": [compressed(np.packbits(first[i:j])) for i, j in spans],
         "words": once * int((sums[word] > 0).sum()), "tokens": once * sums[word].sum()})
 
@@ -269,16 +281,26 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
 def _answer(rows: pd.DataFrame, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums and marks of one step, in the order of the keys that were sent."""
     own = rows[rows["step"] == step].sort_values("cell")
-    sums = [decompressed(s, np.float64) for s in own["sums"]]
+    sums = [unpacked_numbers(s) for s in own["sums"]]
     first = [np.unpackbits(decompressed(f, np.uint8), count=len(s)).astype(bool) for f, s in zip(own["first"], sums)]
     return np.concatenate([*sums, np.zeros(0)]), np.concatenate([*first, np.zeros(0, bool)])
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder, without the shuffle files that led to them."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(path)
+
+
 def _summed(sent: DataFrame, step: int) -> DataFrame:
     """The answers of all cells, written once."""
-    path = new_work_dir(sent.sparkSession, "run-counts")
-    sent.groupBy("cell").applyInPandas(add_up, ANSWER).write.parquet(path)
-    return sent.sparkSession.read.parquet(path).withColumn("step", F.lit(step))
+    return _written(sent.groupBy("cell").applyInPandas(add_up, ANSWER), "run-counts").withColumn("step", F.lit(step))
 
 
 def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,13 +329,10 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     with add-one smoothing), ``score`` (the model's) and ``train_tokens``.  A null
     ``learns`` counts as false, and a null or empty text is its end alone.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(learns, F.lit(False)).alias("learned"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    path = new_work_dir(spark, "coded-texts")
-    texts.mapInArrow(_coded_blocks, BLOCK.format(id=id_type)).write.parquet(path)
-    blocks = spark.read.parquet(path)
+    blocks = _written(texts.mapInArrow(_coded_blocks, BLOCK.format(id=id_type)), "coded-texts")
     n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     cells = -(-n_blocks // CELL_BLOCKS) or 1
     # A token ends one run of two words and one of three at most.
