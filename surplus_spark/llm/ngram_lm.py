@@ -76,8 +76,9 @@ def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting numbers is much faster than sorting their places, so the places are put
     into the last bits of the keys.  If that mixes up two keys, they are sorted anew.
     """
+    unused = np.uint64(64 - int(keys.max(initial=0)).bit_length())
     last = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = (np.sort(keys & ~last | np.arange(len(keys), dtype=np.uint64)) & last).astype(np.int64)
+    order = (np.sort(keys << unused & ~last | np.arange(len(keys), dtype=np.uint64)) & last).astype(np.int64)
     ordered = keys[order]
     if (ordered[1:] < ordered[:-1]).any():
         return np.unique(keys, return_inverse=True)
@@ -106,7 +107,7 @@ class Block:
         two = run_keys(np.roll(word, 1), word)
         three = run_keys(np.roll(two, 1), word)
         every = np.concatenate([word, two[self.has_two], three[self.has_three]])
-        self.keys, at = ranked(every & ~np.uint64((1 << 64 - bits) - 1) | every & np.uint64(1))
+        self.keys, at = ranked(every >> np.uint64(64 - bits) & ~np.uint64(1) | every & np.uint64(1))
         at = at.astype(np.int32)
         self.one, self.two, self.three = at[:len(word)], np.zeros(len(word), np.int32), np.zeros(len(word), np.int32)
         self.two[self.has_two] = at[len(word):len(word) + self.has_two.sum()]
@@ -218,9 +219,9 @@ class BackoffAutomaton:
         return found[2:len(self.block.one) + 2]
 
 
-def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int) -> pd.DataFrame:
+def dealt(block: int, keys: np.ndarray, numbers: np.ndarray, cells: int, bits: int) -> pd.DataFrame:
     """One row per cell with the part of the ordered ``keys`` in its range."""
-    cell = (keys >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)
+    cell = (keys >> np.uint64(bits - 32)) * np.uint64(cells) >> np.uint64(32)
     to, start = np.unique(cell, return_index=True)
     ends = [*start[1:], len(keys)]
     return pd.DataFrame({
@@ -259,7 +260,7 @@ def unpacked_numbers(data: bytes) -> np.ndarray:
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """For each block, the sums over all blocks of the numbers sent with its keys.
 
-    ``first`` marks each key in one block.  ``words`` and ``tokens`` count the
+    ``first`` marks each key that is frequent enough for the model in one block.  ``words`` and ``tokens`` count the
     different words with a sum and add up their sums, once per cell.
     """
     parts = [unpacked_keys(k) for k in rows["keys"]]
@@ -268,7 +269,7 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     sums = np.bincount(at, np.concatenate([unpacked_numbers(n) for n in rows["numbers"]]), len(different))
     one = np.empty(len(different), np.int64)
     one[at] = np.arange(len(at))
-    first = one[at] == np.arange(len(at))
+    first = (one[at] == np.arange(len(at))) & (sums[at] >= LEAST_RUN)
     spans = list(zip([0, *ends[:-1]], ends))
     word = (different & np.uint64(1)) > 0
     once = np.arange(len(rows)) == 0
@@ -311,7 +312,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         docs = pa.StructArray.from_arrays([part.column(0), part.column(2), pa.array(sizes)], names=["doc_id", "learned", "tokens"])
         yield pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([len(codes)]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-             pa.array([pa.compress(words, "zstd", asbytes=True)], pa.binary()), pa.array([compressed(planes(codes))], pa.binary())],
+             pa.array([pa.Codec("zstd", 9).compress(words, asbytes=True)], pa.binary()), pa.array([compressed(planes(codes))], pa.binary())],
             names=["block", "tokens", "docs", "words", "codes"])
         number += 1
 
@@ -336,19 +337,19 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     cells = -(-n_blocks // CELL_BLOCKS) or 1
     # A token ends one run of two words and one of three at most.
-    bits = min((2 * n_tokens).bit_length() + SPARE_BITS, 64)
+    bits = min(max((2 * n_tokens).bit_length() + SPARE_BITS, 32), 64)
 
     def send_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, row in (row for rows in batches for row in rows.iterrows()):
             docs, block = _opened(row, bits)
-            yield dealt(row["block"], block.keys, block.learned(docs["learned"].to_numpy(bool)), cells)
+            yield dealt(row["block"], block.keys, block.learned(docs["learned"].to_numpy(bool)), cells, bits)
 
     def send_given(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         _, block = _opened(rows.iloc[0], bits)
         counts, first = _answer(answers, 1)
         # A history of a run in the model is as frequent as the run, so none is left out here.
         at = block.histories(counts)
-        return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], cells)
+        return dealt(rows["block"].iloc[0], block.keys[at], block.given(counts, first)[at], cells, bits)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         docs, block = _opened(rows.iloc[0], bits)
