@@ -53,6 +53,20 @@ def test_exact_quantiles_hot_value_and_close_targets(spark):
     assert got["b"]["quantiles"] == pytest.approx(np.quantile(-vals, probs).tolist(), rel=1e-12)
 
 
+def test_exact_quantiles_read_the_rows_a_few_times(spark):
+    """Values of any size need no more than four passes over the rows, and no more jobs than these."""
+    df = spark.range(20000).select((F.exp(F.col("id") / 40.0)).alias("a"), (F.col("id") % 3).alias("b"), (-F.col("id") / 7.0).alias("c"))
+    spark.sparkContext.setJobGroup("quantile-passes", "")
+    try:
+        got = exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=50)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("quantile-passes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got["b"]["quantiles"] == [0.0, 1.0, 2.0]
+    assert got["a"]["quantiles"] == pytest.approx(np.quantile(np.exp(np.arange(20000) / 40.0), [0.25, 0.5, 0.75]).tolist(), rel=1e-12)
+    assert len(jobs) <= 8
+
+
 def test_exact_quantiles_empty_and_single(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), None)], "a double, b double")
     got = exact_quantiles(df, ["a", "b"], [0.5])
