@@ -93,3 +93,13 @@ def test_averaged_training_over_several_tasks(spark, monkeypatch):
     assert est.history[0]["loss"] == pytest.approx(ML._loss(weights, x[~held], y[~held]) + 4 * 0.5 * squares / (~held).sum(), rel=0.02)
     assert est.history[0]["holdout_loss"] == pytest.approx(ML._loss(weights, x[held], y[held]), rel=1e-4)
     assert ML.NeuralModel.flatten(weights) == pytest.approx(model.getOrDefault(model.weights), abs=1e-6)
+
+
+def test_rows_are_packed_once_into_blocks(spark):
+    """Training passes read each partition as one block of numbers, in the order of its columns."""
+    df, *_ = frame(spark, n=50)
+    rows = df.select("a", "b", "label", (F.col("row_id") % 2 == 0).alias("holdout")).repartition(3)
+    blocks = [np.frombuffer(r.block, dtype=float).reshape(-1, 4) for r in ML._packed(rows).collect()]
+    assert len(blocks) == 3
+    want = np.array([[r.a, r.b, r.label, r.holdout] for r in rows.collect()], dtype=float)
+    assert np.array_equal(np.unique(np.concatenate(blocks), axis=0), np.unique(want, axis=0))
