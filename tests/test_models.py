@@ -103,3 +103,29 @@ def test_rows_are_packed_once_into_blocks(spark):
     assert len(blocks) == 3
     want = np.array([[r.a, r.b, r.label, r.holdout] for r in rows.collect()], dtype=float)
     assert np.array_equal(np.unique(np.concatenate(blocks), axis=0), np.unique(want, axis=0))
+
+
+def test_large_tables_are_trained_on_as_many_tasks_as_run_at_once(spark, monkeypatch):
+    """A task's share of a large table grows with it, up to a bound, and all tasks have about as many rows."""
+    monkeypatch.setattr(ML, "TASK_ROWS", 10)
+    df, *_ = frame(spark)
+    at_once = spark.sparkContext.defaultParallelism
+    assert ML._tasks(df, 5) == 1
+    assert ML._tasks(df, 1000 * at_once) == at_once
+    assert ML._tasks(df, ML.MAX_TASK_ROWS * at_once * 3) == 3 * at_once
+    rows = df.select("a", "b").coalesce(1)
+    dealt = [np.frombuffer(b"".join(own), dtype=float).reshape(-1, 2) for own in ML._dealt_out(rows, 4).glom().collect()]
+    assert sorted(map(len, dealt)) == [100, 100, 100, 101]
+    assert sorted(map(tuple, np.concatenate(dealt))) == sorted(map(tuple, rows.collect()))
+
+
+def test_unused_weights_end_at_zero():
+    """A unit that no row activates keeps no subnormal weights, which would slow each later step."""
+    rng = np.random.default_rng(1)
+    sizes, x = [2, 3, 1], rng.normal(size=(10, 2))
+    weights = np.concatenate([w.ravel() for w in ML.init_weights(sizes, 1)])
+    ML.layers_of(weights, sizes)[1][0] = -100.0
+    moments = np.zeros_like(weights), np.zeros_like(weights)
+    ML.local_epochs(weights, moments, sizes, x, x[:, 0], x[:0], x[:0, 0], 30_000, 0.001, 0.0001, 10, 0, 1)
+    assert ML.layers_of(weights, sizes)[0][:, 0].tolist() == [0.0, 0.0]
+    assert all(np.abs(part[part != 0]).min() > np.finfo(float).tiny for part in (weights, *moments))
