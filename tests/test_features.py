@@ -175,6 +175,6 @@ def test_configured_dataset_leaves_other_values_alone(spark, sf001, scratch):
 
 def test_wide_rows_run_in_methods_that_the_jvm_compiles(spark, sf001):
     """The data set's rows are written without a sort, and with short methods."""
-    feature_jobs.ml_dataset(spark, sf001)
+    jobs.ml_dataset(spark, sf001)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
